@@ -54,11 +54,46 @@ def distinct_titles(goods: DataFrame, *keys: str) -> DataFrame:
     return goods.groupBy(*keys, "title").agg(F.count(F.lit(1)).alias("lines"))
 
 
+def title_nouns(titles: DataFrame, lexicon: DataFrame, pattern: str | None = None) -> DataFrame:
+    """``(title, word, occurrences)`` for distinct titles: how often each noun occurs in each."""
+    terms = segment_titles(titles.select("title").distinct(), lexicon, pattern=pattern).where(is_noun(F.col("pos")))
+    return terms.groupBy("title", "word").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
 def noun_occurrences(goods: DataFrame, lexicon: DataFrame, *keys: str, pattern: str | None = None) -> DataFrame:
-    """``(*keys, word, number)``: noun occurrences over all titles, repeats counted."""
+    """``(*keys, word, number)``: noun occurrences over all titles, repeats counted.
+
+    Each distinct title is segmented once; with grouping keys, the nouns of a
+    title are joined back to its per-key line counts, so a title crawled on
+    many days is still segmented only once.
+    """
     titles = distinct_titles(goods, *keys)
-    terms = segment_titles(titles, lexicon, pattern=pattern).where(is_noun(F.col("pos")))
-    return terms.groupBy(*keys, "word").agg(F.sum("lines").alias("number"))
+    if not keys:
+        terms = segment_titles(titles, lexicon, pattern=pattern).where(is_noun(F.col("pos")))
+        return terms.groupBy("word").agg(F.sum("lines").alias("number"))
+    nouns = title_nouns(titles, lexicon, pattern=pattern)
+    weighted = titles.join(nouns, "title").select(*keys, "word", (F.col("lines") * F.col("occurrences")).alias("n"))
+    return weighted.groupBy(*keys, "word").agg(F.sum("n").alias("number"))
+
+
+def stored_word_counts(store: DataFrame, pick: str = "first") -> DataFrame:
+    """``(word, stored)``: one stored count per word, from its smallest-id row
+    (``pick='first'``) or its highest-id row (``pick='last'``); NULL stays NULL."""
+    chooser = F.min_by if pick == "first" else F.max_by
+    return store.groupBy("word").agg(chooser("number", "id").alias("stored"))
+
+
+def running_totals(counts: DataFrame, key: str, step: str, value: str, base: DataFrame | None = None) -> DataFrame:
+    """Cumulative ``value`` per ``key`` over ascending ``step``, plus an optional stored base.
+
+    The window is partitioned by key and runs over that key's steps only
+    (e.g. crawl days), so no partition grows with the number of lines.
+    """
+    w = Window.partitionBy(key).orderBy(step).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = counts.withColumn("_running", F.sum(value).over(w))
+    if base is not None:
+        out = out.join(base, key, "left").withColumn("_running", F.col("_running") + F.coalesce(F.col("_base"), F.lit(0)))
+    return out
 
 
 def word_frequency_report(counts: DataFrame) -> DataFrame:

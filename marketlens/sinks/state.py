@@ -14,6 +14,8 @@ the loss of any executor or of the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +78,27 @@ def seed_state(spark: SparkSession, root: str, initial: DataFrame, batch_id: str
     return commit_state(spark, root, batch_id, initial)
 
 
-def first_committed(spark: SparkSession, root: str) -> DataFrame:
+def apply_batch(spark: SparkSession, root: str, batch_id: str,
+                update: Callable[[DataFrame], DataFrame], initial: DataFrame | None = None) -> int:
+    """Apply ``update`` to the latest state as batch ``batch_id``, at most once.
+
+    An empty root is first seeded from ``initial`` (the stored table the
+    state starts from).  Returns the version holding the batch's result.
+    """
+    committed = _committed(spark, root)
+    if not committed:
+        if initial is None:
+            raise ValueError(f"no state under {root} and no initial table to seed it")
+        seed_state(spark, root, initial)
+        committed = _committed(spark, root)
+    for b, v in committed:
+        if b == batch_id:
+            return v
+    current = spark.read.parquet(f"{root}/v={max(v for _, v in committed)}")
+    return commit_state(spark, root, batch_id, update(current))
+
+
+def applied_batches(spark: SparkSession, root: str) -> DataFrame:
     """The applied-batch log, for audits."""
     log = _log(spark, root)
     if log is None:
