@@ -83,19 +83,6 @@ def stored_word_counts(store: DataFrame, pick: str = "first") -> DataFrame:
     return store.groupBy("word").agg(chooser("number", "id").alias("stored"))
 
 
-def running_totals(counts: DataFrame, key: str, step: str, value: str, base: DataFrame | None = None) -> DataFrame:
-    """Cumulative ``value`` per ``key`` over ascending ``step``, plus an optional stored base.
-
-    The window is partitioned by key and runs over that key's steps only
-    (e.g. crawl days), so no partition grows with the number of lines.
-    """
-    w = Window.partitionBy(key).orderBy(step).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = counts.withColumn("_running", F.sum(value).over(w))
-    if base is not None:
-        out = out.join(base, key, "left").withColumn("_running", F.col("_running") + F.coalesce(F.col("_base"), F.lit(0)))
-    return out
-
-
 def word_frequency_report(counts: DataFrame) -> DataFrame:
     """``(position, word, number)`` from rarest to most frequent, ties by word.
 
