@@ -388,7 +388,7 @@ WORD_FREQUENCY_REPORT_JOB_SQL = _with(
 
 WORD_COUNT_LOOKUP_SQL = _with(
     """SELECT c.word, coalesce(s.number, 0) AS number FROM noun_counts c
-LEFT JOIN (SELECT word, arg_max(number, id) AS number FROM hot_word_store GROUP BY word) s ON s.word = c.word""",
+LEFT JOIN (SELECT word, list(number ORDER BY id DESC)[1] AS number FROM hot_word_store GROUP BY word) s ON s.word = c.word""",
     SEGMENTED_CTES,
 )
 
@@ -396,7 +396,7 @@ HOT_WORD_JOB_SQL = _with(
     """SELECT s.id, s.word, CASE WHEN c.word IS NULL THEN s.number ELSE coalesce(f.number, 0) + c.number END AS number
 FROM hot_word_store s
 LEFT JOIN noun_counts c ON c.word = s.word
-LEFT JOIN (SELECT word, arg_min(number, id) AS number FROM hot_word_store GROUP BY word) f ON f.word = s.word
+LEFT JOIN (SELECT word, list(number ORDER BY id)[1] AS number FROM hot_word_store GROUP BY word) f ON f.word = s.word
 UNION ALL
 SELECT (SELECT max(id) FROM hot_word_store) + row_number() OVER (ORDER BY word), word, number
 FROM noun_counts WHERE word NOT IN (SELECT word FROM hot_word_store)""",
@@ -435,7 +435,7 @@ HOT_WORD_DAILY_REPLAY_SQL = _with(
 FROM (
   SELECT {_DAY} AS day, n.word, count(*) AS number FROM strict s JOIN nouns n ON n.title = s.title GROUP BY ALL
 ) d
-LEFT JOIN (SELECT word AS w, arg_min(number, id) AS base FROM hot_word_store GROUP BY word) b ON b.w = d.word""",
+LEFT JOIN (SELECT word AS w, list(number ORDER BY id)[1] AS base FROM hot_word_store GROUP BY word) b ON b.w = d.word""",
     SEGMENTED_CTES,
 )
 
