@@ -33,21 +33,25 @@ def band_labels(edges: Sequence = DEFAULT_EDGES) -> list[str]:
 def band_index(price: Column, edges: Sequence = DEFAULT_EDGES) -> Column:
     """0-based band of a price; NULL for NULL, NaN, negative or out-of-range prices.
 
-    The band is found by counting the edges at or below the price and
-    mapping that count through a literal array (0 and len(edges) map to
-    NULL).  The price appears once in the expression, so the optimizer can
-    inline a parsed price into filters without multiplying it per band.
-    NaN sorts above every number in Spark, so it counts every edge and gets
-    no band.
+    The price is bound once (as the single element of an array) and the band
+    comparisons run on that bound value.  A parsed price is a sizeable
+    expression, and the optimizer copies a derived column's expression into
+    every filter pushed below it; written as a plain ``CASE`` over the price,
+    the band test would repeat the parse for every bound of every band.
+    Both bounds are tested, so NaN (which Spark orders above every number)
+    gets no band.
     """
     if list(edges) != sorted(edges) or len(edges) < 2:
         raise ValueError("edges must be ascending with at least two values")
-    bounds = F.array(*[F.lit(float(e)) for e in edges])
-    at_or_below = F.size(F.filter(bounds, lambda e: e <= price))
-    index_of_count = F.array(
-        F.lit(None).cast("int"), *[F.lit(i) for i in range(len(edges) - 1)], F.lit(None).cast("int")
-    )
-    return F.get(index_of_count, at_or_below)
+
+    def chain(p: Column) -> Column:
+        expr = None
+        for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
+            cond = (p >= F.lit(float(lo))) & (p < F.lit(float(hi)))
+            expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
+        return expr
+
+    return F.get(F.transform(F.array(price.cast("double")), chain), 0)
 
 
 def band_label(index: Column, edges: Sequence = DEFAULT_EDGES) -> Column:
