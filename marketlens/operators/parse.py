@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.evaluate import evaluated
 from marketlens.functions.fields import field, field_from_right, split_fields, split_levels
 from marketlens.functions.numbers import parse_count, parse_price, truncated_revenue
 
@@ -47,40 +48,47 @@ def _typed(*fields: Column) -> list[Column]:
     return [e.alias(name) for e, name in zip(_typed_exprs(*fields), GOODS_FIELDS)]
 
 
+def _split(lines: DataFrame, value_col: str, keep_value: bool = False) -> DataFrame:
+    keep = lines.columns if keep_value else _carry(lines, value_col)
+    return lines.select(*keep, split_fields(F.col(value_col), ",").alias(_FIELDS))
+
+
 def parse_goods_strict(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Lines with exactly six comma fields, typed; other lines give nothing."""
-    split = lines.select(*_carry(lines, value_col), split_fields(F.col(value_col), ",").alias(_FIELDS))
     f = F.col(_FIELDS)
-    return split.where(F.size(f) == 6).select(
-        *_carry(lines, value_col),
+    parsed = evaluated(
+        _split(lines, value_col),
+        F.size(f).alias("_n"),
         *_typed(field(f, 0), field(f, 1), field(f, 2), field(f, 3), field(f, 4), field(f, 5)),
+        keep=_carry(lines, value_col),
     )
+    return parsed.where(F.col("_n") == 6).drop("_n")
 
 
 def parse_goods_lenient(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Lines with six or more comma fields; the title absorbs extra commas."""
-    split = lines.select(*_carry(lines, value_col), split_fields(F.col(value_col), ",").alias(_FIELDS))
     f = F.col(_FIELDS)
     n = F.size(f)
-    title = F.array_join(F.slice(f, F.lit(2), n - 5), ",")
-    return split.where(n >= 6).select(
-        *_carry(lines, value_col),
+    title = F.array_join(F.slice(f, F.lit(2), F.greatest(n - 5, F.lit(0))), ",")
+    parsed = evaluated(
+        _split(lines, value_col),
+        n.alias("_n"),
         *_typed(
             field(f, 0), title, field_from_right(f, 4), field_from_right(f, 3),
             field_from_right(f, 2), field_from_right(f, 1),
         ),
+        keep=_carry(lines, value_col),
     )
+    return parsed.where(F.col("_n") >= 6).drop("_n")
 
 
 def with_levels(goods: DataFrame, path_col: str = "category_path") -> DataFrame:
     """Keep rows whose path has exactly three ``--`` levels; add ``l1, l2, l3``."""
-    levels = split_levels(F.col(path_col), "--")
-    out = goods.withColumn("_levels", levels).where(F.size("_levels") == 3)
+    levels = evaluated(goods, split_levels(F.col(path_col), "--").alias("_levels"))
+    lv = F.col("_levels")
     return (
-        out.withColumn("l1", field(F.col("_levels"), 0))
-        .withColumn("l2", field(F.col("_levels"), 1))
-        .withColumn("l3", field(F.col("_levels"), 2))
-        .drop("_levels")
+        levels.where(F.size(lv) == 3)
+        .select(*goods.columns, field(lv, 0).alias("l1"), field(lv, 1).alias("l2"), field(lv, 2).alias("l3"))
     )
 
 
@@ -103,26 +111,22 @@ def validate_listings(lines: DataFrame, value_col: str = "value") -> DataFrame:
     the input, so the result can be split into a goods table and a quarantine
     table without losing or duplicating a line.
     """
-    split = lines.select("*", split_fields(F.col(value_col), ",").alias(_FIELDS))
     f = F.col(_FIELDS)
     six = F.size(f) == 6
-    typed = split.select(
-        *_carry(lines, value_col),
-        F.col(value_col),
-        *[
-            F.when(six, e).alias(name)
-            for e, name in zip(_typed_exprs(*(field(f, i) for i in range(6))), GOODS_FIELDS)
-        ],
+    typed = evaluated(
+        _split(lines, value_col, keep_value=True),
         six.alias("_six"),
+        F.size(split_levels(field(f, 0), "--")).alias("_depth"),
+        *[F.when(six, e).alias(name) for e, name in zip(_typed_exprs(*(field(f, i) for i in range(6))), GOODS_FIELDS)],
+        keep=lines.columns,
     )
-    depth_ok = F.size(split_levels(F.col("category_path"), "--")) == 3
     reason = (
         F.when(~F.col("_six"), F.lit(REASON_FIELD_COUNT))
-        .when(~depth_ok, F.lit(REASON_CATEGORY_DEPTH))
+        .when(F.col("_depth") != 3, F.lit(REASON_CATEGORY_DEPTH))
         .when(F.col("price").isNull(), F.lit(REASON_BAD_PRICE))
         .when(F.col("sales").isNull(), F.lit(REASON_BAD_SALES))
     )
-    return typed.withColumn("reason", reason).drop("_six")
+    return typed.withColumn("reason", reason).drop("_six", "_depth")
 
 
 def rejected_goods(lines: DataFrame, mode: str = "strict", value_col: str = "value") -> DataFrame:
@@ -136,12 +140,18 @@ def rejected_goods(lines: DataFrame, mode: str = "strict", value_col: str = "val
         return checked.where(F.col("reason").isNotNull()).select(*_carry(lines, value_col), value_col, "reason")
     if mode != "lenient":
         raise ValueError("mode must be 'strict' or 'lenient'")
-    split = lines.select("*", split_fields(F.col(value_col), ",").alias(_FIELDS))
     f = F.col(_FIELDS)
+    split = evaluated(
+        _split(lines, value_col, keep_value=True),
+        F.size(f).alias("_n"),
+        parse_price(field_from_right(f, 3)).alias("_price"),
+        parse_count(field_from_right(f, 1)).alias("_sales"),
+        keep=lines.columns,
+    )
     reason = (
-        F.when(F.size(f) < 6, F.lit(REASON_FIELD_COUNT))
-        .when(parse_price(field_from_right(f, 3)).isNull(), F.lit(REASON_BAD_PRICE))
-        .when(parse_count(field_from_right(f, 1)).isNull(), F.lit(REASON_BAD_SALES))
+        F.when(F.col("_n") < 6, F.lit(REASON_FIELD_COUNT))
+        .when(F.col("_price").isNull(), F.lit(REASON_BAD_PRICE))
+        .when(F.col("_sales").isNull(), F.lit(REASON_BAD_SALES))
     )
     return split.select(*_carry(lines, value_col), value_col, reason.alias("reason")).where(
         F.col("reason").isNotNull()

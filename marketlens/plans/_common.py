@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.parse import line_revenue, parse_goods_lenient, parse_goods_strict, with_levels
 from marketlens.operators.revenue import with_province
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import read_table, spread
 
 
 def listing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "listing_lines")
+    """Raw goods lines, spread over the cluster when the files are under-split."""
+    return spread(read_table(spark, tables_dir, "listing_lines"))
 
 
 def strict_goods(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,3 +16,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     callers select only what they use.
     """
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Rebalance a scan that yields fewer partitions than the cluster can run at once.
+
+    A file that is a single Parquet row group (or an unsplittable text file)
+    is read by one task however large it is, which leaves every later
+    per-line step single-threaded.  Such a scan is spread round-robin over
+    ``min_partitions`` (default: the default parallelism).  A scan already
+    split into at least that many partitions, the normal case for large
+    inputs, is returned unchanged, with no shuffle.
+
+    The parsers produce their typed fields through a generator (see
+    ``functions.evaluate``), so their filters stay after this exchange and
+    the per-line work runs in all ``min_partitions`` tasks.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
