@@ -38,6 +38,12 @@ def rejected_goods_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected_goods(lines, "lenient")
 
 
+def rejected_goods_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines the strict jobs cannot use (not six fields, not three levels, bad price or sales)."""
+    lines = listing_lines(spark, tables_dir).select("file_name", "line_no", "value")
+    return rejected_goods(lines, "strict")
+
+
 def validated_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = listing_lines(spark, tables_dir).select("file_name", "line_no", "value")
     return validate_listings(lines).select(*_GOODS, "reason")

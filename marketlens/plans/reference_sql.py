@@ -127,6 +127,10 @@ LISTING_VALIDATION_JOB_SQL = _with(
     _VALIDATED,
 )
 
+REJECTED_GOODS_STRICT_SQL = _with(
+    "SELECT file_name, line_no, value, reason FROM checked WHERE reason IS NOT NULL", _VALIDATED
+)
+
 FILE_REJECT_SUMMARY_SQL = _with(
     "SELECT file_name, coalesce(reason, 'ok') AS reason, count(*) AS lines FROM checked GROUP BY ALL", _VALIDATED
 )
@@ -446,6 +450,7 @@ REFERENCE_SQL = {
     "three_level_goods": THREE_LEVEL_GOODS_SQL,
     "rejected_goods_lenient": REJECTED_GOODS_LENIENT_SQL,
     "listing_validation_job": LISTING_VALIDATION_JOB_SQL,
+    "rejected_goods_strict": REJECTED_GOODS_STRICT_SQL,
     "file_reject_summary": FILE_REJECT_SUMMARY_SQL,
     "repeated_line_report": REPEATED_LINE_REPORT_SQL,
     "late_file_report": LATE_FILE_REPORT_SQL,

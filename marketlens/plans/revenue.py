@@ -157,3 +157,30 @@ def province_docs_push(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_documents(updated, target, value_as_text=None)
     return spark.read.schema(PROVINCE_DOC_SCHEMA).json(target)
 
+
+
+NESTED_DOC_SCHEMA = T.StructType([
+    T.StructField("province", T.StringType()),
+    T.StructField("result", T.ArrayType(T.StructType([T.StructField("list", docs_ops.DETAIL_TYPE)]))),
+])
+
+
+def push_nested_array(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append each listed province's best category of this run at ``result.0.list`` of its documents.
+
+    The documents are the stored province documents reshaped to
+    ``{province, result: [{list: detail}]}``; the item is the province's
+    highest-revenue level-1 category as ``{label, value}``.
+    """
+    stored = read_table(spark, tables_dir, "province_docs")
+    empty = F.array().cast(docs_ops.DETAIL_TYPE)
+    nested = stored.select("province", F.array(F.struct(F.coalesce("detail", empty).alias("list"))).alias("result"))
+    best = province_category_rank(spark, tables_dir).where(F.col("rank") == 1).select(
+        "province", F.struct("label", F.col("revenue").cast("string").alias("value")).alias("_item")
+    )
+    matched = nested.join(best, "province", "left")
+    listed = F.col("province").isin(list(LISTED_PROVINCES)) & F.col("_item").isNotNull()
+    pushed = docs_ops.push_nested_array(matched, listed, "result", 0, "list", F.col("_item")).drop("_item")
+    target = run_dir(spark, "nested_docs")
+    write_documents(pushed, target, value_as_text=None)
+    return spark.read.schema(NESTED_DOC_SCHEMA).json(target)
