@@ -44,8 +44,11 @@ def _typed_exprs(
     return [category_path, title, address, parse_price(price), parse_count(comments), parse_count(sales)]
 
 
-def _typed(*fields: Column) -> list[Column]:
-    return [e.alias(name) for e, name in zip(_typed_exprs(*fields), GOODS_FIELDS)]
+def _typed(*fields: Column, wanted=GOODS_FIELDS) -> list[Column]:
+    unknown = set(wanted) - set(GOODS_FIELDS)
+    if unknown:
+        raise ValueError(f"unknown goods fields: {sorted(unknown)}")
+    return [e.alias(name) for e, name in zip(_typed_exprs(*fields), GOODS_FIELDS) if name in wanted]
 
 
 def _split(lines: DataFrame, value_col: str, keep_value: bool = False) -> DataFrame:
@@ -53,20 +56,27 @@ def _split(lines: DataFrame, value_col: str, keep_value: bool = False) -> DataFr
     return lines.select(*keep, split_fields(F.col(value_col), ",").alias(_FIELDS))
 
 
-def parse_goods_strict(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Lines with exactly six comma fields, typed; other lines give nothing."""
+def parse_goods_strict(lines: DataFrame, value_col: str = "value", fields=GOODS_FIELDS) -> DataFrame:
+    """Lines with exactly six comma fields, typed; other lines give nothing.
+
+    ``fields`` limits the goods columns produced (and so the parsing done)
+    to those a caller uses.
+    """
     f = F.col(_FIELDS)
     parsed = evaluated(
         _split(lines, value_col),
         F.size(f).alias("_n"),
-        *_typed(field(f, 0), field(f, 1), field(f, 2), field(f, 3), field(f, 4), field(f, 5)),
+        *_typed(field(f, 0), field(f, 1), field(f, 2), field(f, 3), field(f, 4), field(f, 5), wanted=fields),
         keep=_carry(lines, value_col),
     )
     return parsed.where(F.col("_n") == 6).drop("_n")
 
 
-def parse_goods_lenient(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Lines with six or more comma fields; the title absorbs extra commas."""
+def parse_goods_lenient(lines: DataFrame, value_col: str = "value", fields=GOODS_FIELDS) -> DataFrame:
+    """Lines with six or more comma fields; the title absorbs extra commas.
+
+    ``fields`` limits the goods columns produced to those a caller uses.
+    """
     f = F.col(_FIELDS)
     n = F.size(f)
     title = F.array_join(F.slice(f, F.lit(2), F.greatest(n - 5, F.lit(0))), ",")
@@ -76,6 +86,7 @@ def parse_goods_lenient(lines: DataFrame, value_col: str = "value") -> DataFrame
         *_typed(
             field(f, 0), title, field_from_right(f, 4), field_from_right(f, 3),
             field_from_right(f, 2), field_from_right(f, 1),
+            wanted=fields,
         ),
         keep=_carry(lines, value_col),
     )

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketlens.operators.parse import line_revenue, parse_goods_lenient, parse_goods_strict, with_levels
+from marketlens.operators.parse import GOODS_FIELDS, line_revenue, parse_goods_lenient, parse_goods_strict, with_levels
 from marketlens.operators.revenue import with_province
 from marketlens.sources.tables import read_table, spread
 
@@ -15,17 +14,17 @@ def listing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "listing_lines"))
 
 
-def strict_goods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_goods_strict(listing_lines(spark, tables_dir))
+def strict_goods(spark: SparkSession, tables_dir: str, fields=GOODS_FIELDS) -> DataFrame:
+    return parse_goods_strict(listing_lines(spark, tables_dir), fields=fields)
 
 
 def lenient_goods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_goods_lenient(listing_lines(spark, tables_dir))
 
 
-def strict_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def strict_levels(spark: SparkSession, tables_dir: str, fields=GOODS_FIELDS) -> DataFrame:
     """Strict goods rows with a three-level path."""
-    return with_levels(strict_goods(spark, tables_dir))
+    return with_levels(strict_goods(spark, tables_dir, fields))
 
 
 def strict_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,5 +37,6 @@ def lenient_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_revenue(with_province(lenient_goods(spark, tables_dir)))
 
 
-def text(col: str = "value"):
-    return F.col(col).cast("string")
+#: Goods fields the title analyses read.
+TITLE_FIELDS = ("title",)
+TITLE_AND_PATH_FIELDS = ("category_path", "title")
