@@ -17,4 +17,4 @@ def test_append_then_read_with_pushed_filter(spark):
     assert sorted(tuple(r) for r in stored.collect()) == sorted(rows + rows[:1])
     found = read_jdbc_table(spark, URL, "hot_word_append", where="number > 1", properties=PROPERTIES)
     assert "GreaterThan(number,1)" in found._jdf.queryExecution().executedPlan().toString()
-    assert sorted(r.word for r in found.collect()) == ["可乐", "手机"]
+    assert sorted(r.word for r in found.collect()) == ["可乐", "可乐", "手机"]
