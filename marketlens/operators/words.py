@@ -23,6 +23,9 @@ from marketlens.functions.segment import fallback_tag, is_noun, lexicon_pattern,
 #: Largest lexicon compiled into the tokenizer and broadcast to tasks.
 MAX_LEXICON_WORDS = 500_000
 
+#: Buckets a frequent word's TF-IDF rows are spread over.
+TFIDF_SALT = 32
+
 
 def compile_lexicon(lexicon: DataFrame, max_words: int = MAX_LEXICON_WORDS) -> str:
     """Tokenizer pattern for a ``(word, pos)`` lexicon, after checking its size."""
@@ -118,7 +121,12 @@ def tfidf_keywords(goods: DataFrame, lexicon: DataFrame, k: int = 15, pattern: s
     nouns = segment_titles(titles, lexicon, pattern=pattern).where(is_noun(F.col("pos")))
     tf = nouns.groupBy("title", "word").agg(F.count(F.lit(1)).alias("tf"))
     df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    scored = tf.join(df, "word").withColumn(
+    # A common noun occurs in a large share of titles, so the join on the word
+    # is salted: term rows spread over SALT buckets by title, and the per-word
+    # table (vocabulary-sized) is repeated once per bucket.
+    salted_tf = tf.withColumn("_salt", F.pmod(F.xxhash64("title"), F.lit(TFIDF_SALT)))
+    salted_df = df.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(TFIDF_SALT - 1)).cast("array<bigint>")))
+    scored = salted_tf.join(salted_df, ["word", "_salt"]).withColumn(
         "score", F.col("tf") * F.log(n_docs.cast("double") / F.col("df").cast("double"))
     )
     w = Window.partitionBy("title").orderBy(F.col("score").desc(), F.col("word").asc())
