@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,12 +51,14 @@ def _stores(spark: SparkSession, tables_dir: str):
 def run_label_dimension(spark: SparkSession, names: DataFrame, labels_path: str, staging: str) -> DataFrame:
     """Append level-1 names not yet in the dimension at ``labels_path``; return the new rows.
 
-    The new rows are staged before the append, so they are numbered once
+    The new rows are staged in a new folder under ``staging`` before the
+    append, so they are numbered once
     against the stored ids; rerunning appends nothing.
     """
     labels = spark.read.parquet(labels_path)
-    tx.build_label_dimension(names, labels).write.mode("overwrite").parquet(staging)
-    new = spark.read.parquet(staging)
+    stage = f"{staging}/{uuid.uuid4().hex}"
+    tx.build_label_dimension(names, labels).write.parquet(stage)
+    new = spark.read.parquet(stage)
     new.write.mode("append").parquet(labels_path)
     return new
 
@@ -113,8 +117,8 @@ def run_category_hierarchy(spark: SparkSession, paths: DataFrame, labels: DataFr
                            thirds_path: str, staging: str) -> DataFrame:
     """Append new level-2 rows, then new level-3 rows, to the stored dimensions.
 
-    New rows are computed against what is stored and staged under
-    ``staging`` before anything is appended, so the appends write exactly the
+    New rows are computed against what is stored and staged in a new folder
+    under ``staging`` before anything is appended, so the appends write exactly the
     rows that were numbered (re-evaluating after the level-2 append would
     find nothing new).  Level-2 rows go first because level-3 parents refer
     to them; a reload appends nothing.  Returns the appended rows as
@@ -122,10 +126,11 @@ def run_category_hierarchy(spark: SparkSession, paths: DataFrame, labels: DataFr
     """
     seconds = spark.read.parquet(seconds_path)
     thirds = spark.read.parquet(thirds_path)
-    tx.build_second_level(paths, labels, seconds).write.mode("overwrite").parquet(f"{staging}/second")
-    new_seconds = spark.read.parquet(f"{staging}/second")
-    tx.build_third_level(paths, seconds, new_seconds, thirds).write.mode("overwrite").parquet(f"{staging}/third")
-    new_thirds = spark.read.parquet(f"{staging}/third")
+    stage = f"{staging}/{uuid.uuid4().hex}"
+    tx.build_second_level(paths, labels, seconds).write.parquet(f"{stage}/second")
+    new_seconds = spark.read.parquet(f"{stage}/second")
+    tx.build_third_level(paths, seconds, new_seconds, thirds).write.parquet(f"{stage}/third")
+    new_thirds = spark.read.parquet(f"{stage}/third")
     new_seconds.write.mode("append").parquet(seconds_path)
     new_thirds.write.mode("append").parquet(thirds_path)
     return new_seconds.select(F.lit(2).alias("level"), "id", "name", F.col("label_id").alias("parent_id")).unionByName(

@@ -1,12 +1,16 @@
-"""Versioned state tables with an applied-batch log.
+"""Versioned state tables and append-only batch tables with a commit log.
 
-A state table lives under a root folder as immutable versions
-``<root>/v=<n>`` plus a log ``<root>/_batches`` of ``(batch_id, version)``
-records.  Applying a batch writes the new state as the next version and then
-appends the log record; readers only see logged versions.  A batch id that
-is already logged is skipped, so a retried task, a restarted stream or a
-rerun job cannot apply the same increment twice, and a write that died
-before its log record is simply overwritten by the retry.
+A state table lives under a root folder as immutable versions, each in its
+own folder, plus a log ``<root>/_batches`` of ``(batch_id, version, path)``
+records.  Applying a batch writes the new state into a fresh folder and then
+appends the log record; readers only see logged folders.  A batch id that is
+already logged is skipped, so a retried task, a restarted stream or a rerun
+job cannot apply the same increment twice.  Nothing is ever overwritten or
+deleted: an attempt that died before its log record leaves a folder that no
+reader looks at.
+
+Append tables (``append_batch``) use the same log: every batch adds one
+folder, and the table is the union of the logged folders.
 
 Everything is written with Spark to the shared folder, so the state survives
 the loss of any executor or of the driver.
@@ -14,14 +18,14 @@ the loss of any executor or of the driver.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _LOG = "_batches"
-_LOG_SCHEMA = "batch_id string, version bigint"
+_LOG_SCHEMA = "batch_id string, version bigint, path string"
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame | None:
@@ -31,45 +35,62 @@ def _log(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def _committed(spark: SparkSession, root: str) -> list[tuple[str, int]]:
+def _committed(spark: SparkSession, root: str) -> list[tuple[str, int, str]]:
     log = _log(spark, root)
     if log is None:
         return []
-    return [(r["batch_id"], r["version"]) for r in log.collect()]
+    return [(r["batch_id"], r["version"], r["path"]) for r in log.collect()]
+
+
+def _record(spark: SparkSession, root: str, batch_id: str, version: int, path: str) -> None:
+    record = spark.createDataFrame([(batch_id, version, path)], _LOG_SCHEMA)
+    record.coalesce(1).write.mode("append").json(f"{root}/{_LOG}")
+
+
+def _fresh_folder(root: str, version: int) -> str:
+    return f"{root}/version-{version:08d}-{uuid.uuid4().hex[:12]}"
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    versions = [v for _, v in _committed(spark, root)]
+    versions = [v for _, v, _ in _committed(spark, root)]
     return max(versions) if versions else None
 
 
+def _latest_path(committed: list[tuple[str, int, str]]) -> str | None:
+    return max(committed, key=lambda c: c[1])[2] if committed else None
+
+
 def read_state(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """The latest committed state, or None if nothing was committed yet."""
-    version = latest_version(spark, root)
-    if version is None:
+    path = _latest_path(_committed(spark, root))
+    if path is None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{root}/v={version}")
+    return reader.parquet(path)
+
+
+def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
+    """A committed version of the state."""
+    paths = [p for _, v, p in _committed(spark, root) if v == version]
+    if not paths:
+        raise ValueError(f"version {version} is not committed under {root}")
+    return spark.read.parquet(paths[0])
 
 
 def is_applied(spark: SparkSession, root: str, batch_id: str) -> bool:
-    return any(b == batch_id for b, _ in _committed(spark, root))
+    return any(b == batch_id for b, _, _ in _committed(spark, root))
 
 
 def commit_state(spark: SparkSession, root: str, batch_id: str, new_state: DataFrame) -> int:
-    """Write ``new_state`` as the next version unless ``batch_id`` was applied; return the version.
-
-    ``new_state`` must not read the version being written; it normally reads
-    the previous version, which stays untouched.
-    """
+    """Write ``new_state`` as the next version unless ``batch_id`` was applied; return the version."""
     committed = _committed(spark, root)
-    for b, v in committed:
+    for b, v, _ in committed:
         if b == batch_id:
             return v
-    version = 1 + max((v for _, v in committed), default=0)
-    new_state.write.mode("overwrite").parquet(f"{root}/v={version}")
-    record = spark.createDataFrame([(batch_id, version)], _LOG_SCHEMA)
-    record.coalesce(1).write.mode("append").json(f"{root}/{_LOG}")
+    version = 1 + max((v for _, v, _ in committed), default=0)
+    path = _fresh_folder(root, version)
+    new_state.write.parquet(path)
+    _record(spark, root, batch_id, version, path)
     return version
 
 
@@ -91,16 +112,41 @@ def apply_batch(spark: SparkSession, root: str, batch_id: str,
             raise ValueError(f"no state under {root} and no initial table to seed it")
         seed_state(spark, root, initial)
         committed = _committed(spark, root)
-    for b, v in committed:
+    for b, v, _ in committed:
         if b == batch_id:
             return v
-    current = spark.read.parquet(f"{root}/v={max(v for _, v in committed)}")
+    current = spark.read.parquet(_latest_path(committed))
     return commit_state(spark, root, batch_id, update(current))
 
 
+def append_batch(spark: SparkSession, root: str, batch_id: str, rows: DataFrame) -> bool:
+    """Add ``rows`` to the append table at ``root`` once per ``batch_id``; False if already added.
+
+    Batches are read back together, so every batch has the same flat layout
+    (no partition folders, which an empty batch would lack).
+    """
+    committed = _committed(spark, root)
+    if any(b == batch_id for b, _, _ in committed):
+        return False
+    version = 1 + max((v for _, v, _ in committed), default=0)
+    path = _fresh_folder(root, version)
+    rows.write.parquet(path)
+    _record(spark, root, batch_id, version, path)
+    return True
+
+
+def read_appended(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """The union of every committed batch of an append table (None if empty)."""
+    paths = [p for _, _, p in sorted(_committed(spark, root), key=lambda c: c[1])]
+    if not paths:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*paths)
+
+
 def applied_batches(spark: SparkSession, root: str) -> DataFrame:
-    """The applied-batch log, for audits."""
+    """The commit log, for audits."""
     log = _log(spark, root)
     if log is None:
         return spark.createDataFrame([], _LOG_SCHEMA)
-    return log.orderBy(F.col("version"))
+    return log.orderBy("version")
