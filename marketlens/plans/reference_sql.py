@@ -131,6 +131,12 @@ REJECTED_GOODS_STRICT_SQL = _with(
     "SELECT file_name, line_no, value, reason FROM checked WHERE reason IS NOT NULL", _VALIDATED
 )
 
+INCREMENTAL_LISTING_LOAD_JOB_SQL = _with(
+    """SELECT DISTINCT file_name, line_no, category_path, title, address, price, comments, sales, reason
+FROM checked WHERE reason IS NULL""",
+    _VALIDATED,
+)
+
 FILE_REJECT_SUMMARY_SQL = _with(
     "SELECT file_name, coalesce(reason, 'ok') AS reason, count(*) AS lines FROM checked GROUP BY ALL", _VALIDATED
 )
@@ -497,6 +503,7 @@ REFERENCE_SQL = {
 REFERENCE_SQL.update({
     "hot_word_stream_job": None,
     "province_price_total_stream_job": PROVINCE_PRICE_TOTAL_JOB_SQL,
+    "incremental_listing_load_job": INCREMENTAL_LISTING_LOAD_JOB_SQL,
     "province_revenue_stream_job": _with("SELECT province, revenue FROM prov", _PROVINCE_REVENUE),
     "top_category_revenue_stream_job": TOP_CATEGORY_REVENUE_JOB_SQL,
     "province_category_detail_stream_job": PROVINCE_CATEGORY_DETAIL_JOB_SQL,
