@@ -81,17 +81,21 @@ def is_applied(spark: SparkSession, root: str, batch_id: str) -> bool:
     return any(b == batch_id for b, _, _ in _committed(spark, root))
 
 
-def commit_state(spark: SparkSession, root: str, batch_id: str, new_state: DataFrame) -> int:
-    """Write ``new_state`` as the next version unless ``batch_id`` was applied; return the version."""
-    committed = _committed(spark, root)
-    for b, v, _ in committed:
+def _commit(spark: SparkSession, root: str, batch_id: str, new_state: DataFrame,
+            committed: list[tuple[str, int, str]]) -> tuple[int, str]:
+    for b, v, p in committed:
         if b == batch_id:
-            return v
+            return v, p
     version = 1 + max((v for _, v, _ in committed), default=0)
     path = _fresh_folder(root, version)
     new_state.write.parquet(path)
     _record(spark, root, batch_id, version, path)
-    return version
+    return version, path
+
+
+def commit_state(spark: SparkSession, root: str, batch_id: str, new_state: DataFrame) -> int:
+    """Write ``new_state`` as the next version unless ``batch_id`` was applied; return the version."""
+    return _commit(spark, root, batch_id, new_state, _committed(spark, root))[0]
 
 
 def seed_state(spark: SparkSession, root: str, initial: DataFrame, batch_id: str = "initial") -> int:
@@ -110,13 +114,12 @@ def apply_batch(spark: SparkSession, root: str, batch_id: str,
     if not committed:
         if initial is None:
             raise ValueError(f"no state under {root} and no initial table to seed it")
-        seed_state(spark, root, initial)
-        committed = _committed(spark, root)
+        committed = [("initial", *_commit(spark, root, "initial", initial, committed))]
     for b, v, _ in committed:
         if b == batch_id:
             return v
     current = spark.read.parquet(_latest_path(committed))
-    return commit_state(spark, root, batch_id, update(current))
+    return _commit(spark, root, batch_id, update(current), committed)[0]
 
 
 def append_batch(spark: SparkSession, root: str, batch_id: str, rows: DataFrame) -> bool:
