@@ -39,7 +39,8 @@ def test_sampled_revenue_within_four_sigma(spark):
 
     For a province with k <= 5 equal lines a single sampled line already
     misses by (100 - k) times its revenue, beyond 4 sigma, so the bound is
-    checked for provinces with at least 100 counted lines.
+    checked for provinces with at least 100 counted lines (an unsampled
+    province has no row, i.e. an estimate of 0).
     """
     got = {r.province: r.revenue_estimate for r in revenue.sampled_province_revenue(spark, tables_dir(SCALE)).collect()}
     exact = duck(tables_dir(SCALE)).execute(
@@ -49,10 +50,10 @@ def test_sampled_revenue_within_four_sigma(spark):
     totals = {p: (float(s), float(sq), n) for p, s, sq, n in exact}
     assert set(got) <= set(totals)
     large = [p for p, (_, _, n) in totals.items() if n >= 100]
-    assert large and all(p in got for p in large)
+    assert large
     for province in large:
         total, squares, _ = totals[province]
-        assert abs(got[province] - total) <= 4 * math.sqrt(99 * squares)
+        assert abs(got.get(province, 0.0) - total) <= 4 * math.sqrt(99 * squares)
 
 
 def test_heavy_hitters_are_exact_counts_above_support(spark):
