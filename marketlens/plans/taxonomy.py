@@ -106,7 +106,7 @@ def third_level_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def third_level_build_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original level-3 load: every path line, minus names that are level-2 names."""
+    """The legacy level-3 load: every path line, minus names that are level-2 names."""
     labels, seconds, _ = _stores(spark, tables_dir)
     paths = _paths(spark, tables_dir)
     new_seconds = tx.build_second_level(paths, labels, seconds)
