@@ -30,10 +30,10 @@ TFIDF_SALT = 32
 def compile_lexicon(lexicon: DataFrame, max_words: int = MAX_LEXICON_WORDS) -> str:
     """Tokenizer pattern for a ``(word, pos)`` lexicon, after checking its size."""
     words = lexicon.select("word").where(F.col("word").isNotNull() & (F.length("word") > 0))
-    n = words.count()
-    if n > max_words:
-        raise ValueError(f"lexicon has {n} words; the tokenizer compiles at most {max_words}")
-    return lexicon_pattern(r["word"] for r in words.toLocalIterator())
+    rows = words.limit(max_words + 1).collect()
+    if len(rows) > max_words:
+        raise ValueError(f"lexicon has more than {max_words} words, the most the tokenizer compiles")
+    return lexicon_pattern(r["word"] for r in rows)
 
 
 def segment_titles(titles: DataFrame, lexicon: DataFrame, title_col: str = "title", pattern: str | None = None) -> DataFrame:
