@@ -35,6 +35,9 @@ def shared_dir(spark: SparkSession) -> str:
     Only a local-mode session without one gets a fresh temporary folder, so a
     cluster never writes state to a machine-local path.
     """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,7 +33,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     ``functions.evaluate``), so their filters stay after this exchange and
     the per-line work runs in all ``min_partitions`` tasks.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError, PySparkException):
         return df
-    return df.repartition(target)
+    return df if scanned >= target else df.repartition(target)
