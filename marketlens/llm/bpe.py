@@ -70,7 +70,7 @@ class WordEncoder(dict):
     when full the table starts anew, which costs time but changes no result.
     """
 
-    def __init__(self, spec: dict, window: int = 0, limit: int = 600_000):
+    def __init__(self, spec: dict, window: int = 0, limit: int = 500_000):
         super().__init__()
         model, self.limit = spec["model"], limit
         self.ids = model["vocab"]
@@ -84,25 +84,35 @@ class WordEncoder(dict):
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.pieces = regex.compile(_split_pattern(spec))
+        #: The same by lower-cased pre-token, for words that occur with other capitals and punctuation.
+        self.words: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array([*self.encode_chunk(chunk)], np.int32).tobytes()
+        ids = b"".join(map(self.encode_part, self.split_special.split(chunk))) if "<|" in chunk else self.encode_part(chunk)
         if len(chunk) <= 64:
             if len(self) >= self.limit:
                 self.clear()
+                self.words.clear()
             self[chunk] = ids
         return ids
 
-    def encode_chunk(self, chunk: str) -> Iterator[int]:
-        """Ids of a text without ASCII white space, special tokens in it included."""
-        for part in self.split_special.split(chunk) if "<|" in chunk else (chunk,):
-            if part in self.special:
-                yield self.special[part]
-            elif part:
-                # Each letter is lower-cased by itself, so a final sigma gets no form of its own.
-                plain = part.lower() if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                for word in self.pieces.findall(plain):
-                    yield from self.encode_word(word)
+    def encode_part(self, part: str) -> bytes:
+        """Ids of a special token, or of a text without any and without ASCII white space."""
+        if part in self.special:
+            return np.int32(self.special[part]).tobytes()
+        # Each letter is lower-cased by itself, so a final sigma gets no form of its own.
+        plain = part.lower() if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+        found = []
+        for word in self.pieces.findall(plain):
+            ids = self.words.get(word)
+            if ids is None:
+                ids = np.array([*self.encode_word(word)], np.int32).tobytes()
+                if len(word) <= 64:
+                    if len(self.words) >= self.limit:
+                        self.words.clear()
+                    self.words[word] = ids
+            found.append(ids)
+        return b"".join(found)
 
     def encode_word(self, word: str) -> Iterator[int]:
         """Ids of one pre-token, emitted once they are stable."""
