@@ -22,7 +22,10 @@ def file_reject_summary(lines: DataFrame) -> DataFrame:
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Non-blank line texts occurring in two or more rows, with where and when they occur."""
     non_blank = lines.where(~F.col("value").rlike("^[ \\t\\n\\x0B\\f\\r]*\\z"))
-    grouped = non_blank.groupBy("value").agg(
+    # Only texts whose hash repeats are shuffled.
+    line_hash = F.xxhash64("value").alias("_hash")
+    repeated = non_blank.groupBy(line_hash).count().where("count > 1").drop("count")
+    grouped = non_blank.withColumn("_hash", line_hash).join(repeated, "_hash", "left_semi").groupBy("value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("file_name").alias("files"),
         F.min("loaded_at").alias("first_loaded"),
@@ -37,7 +40,7 @@ def late_files(lines: DataFrame, lag_hours: float = 24.0) -> DataFrame:
         F.min("loaded_at").alias("first_loaded"), F.count(F.lit(1)).alias("lines")
     )
     day = crawl_day("file_name")
-    midnight_micros = F.unix_micros(F.to_timestamp(day))
+    midnight_micros = F.unix_date(day) * F.lit(86_400_000_000)
     lag = (F.unix_micros(F.col("first_loaded")) - midnight_micros) / F.lit(3_600_000_000.0)
     out = per_file.select("file_name", day.alias("day"), "first_loaded", lag.alias("lag_hours"), "lines")
     return out.where(F.col("lag_hours") > lag_hours)

@@ -28,8 +28,10 @@ def detail_items(revenue: DataFrame, key: str = "province") -> DataFrame:
     )
 
 
-def province_detail_documents(spark: SparkSession, revenue: DataFrame, provinces: Sequence[str]) -> DataFrame:
-    """One ``(province, detail)`` document per listed province, empty detail kept."""
+def province_detail_documents(spark: SparkSession, revenue: DataFrame, provinces: Sequence[str] | None) -> DataFrame:
+    """One ``(province, detail)`` document per listed province, empty detail kept; for None, per province found."""
+    if provinces is None:
+        return detail_items(revenue).withColumnRenamed("items", "detail")
     listed = spark.createDataFrame([(p,) for p in provinces], "province string")
     items = detail_items(revenue.where(F.col("province").isin(list(provinces))))
     return listed.join(items, "province", "left").select(

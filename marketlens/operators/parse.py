@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.evaluate import evaluated
 from marketlens.functions.fields import field, field_from_right, split_fields, split_levels
-from marketlens.functions.numbers import parse_count, parse_price, truncated_revenue
+from marketlens.functions.numbers import parse_count, parse_price, plausible_price, truncated_revenue
 
 GOODS_FIELDS = ("category_path", "title", "address", "price", "comments", "sales")
 
@@ -51,6 +51,10 @@ def _typed(*fields: Column, wanted=GOODS_FIELDS) -> list[Column]:
     return [e.alias(name) for e, name in zip(_typed_exprs(*fields), GOODS_FIELDS) if name in wanted]
 
 
+def _plausible(goods: DataFrame, price: str = "price") -> DataFrame:
+    return goods.withColumn(price, plausible_price(F.col(price))) if price in goods.columns else goods
+
+
 def _split(lines: DataFrame, value_col: str, keep_value: bool = False) -> DataFrame:
     keep = lines.columns if keep_value else _carry(lines, value_col)
     return lines.select(*keep, split_fields(F.col(value_col), ",").alias(_FIELDS))
@@ -69,7 +73,7 @@ def parse_goods_strict(lines: DataFrame, value_col: str = "value", fields=GOODS_
         *_typed(field(f, 0), field(f, 1), field(f, 2), field(f, 3), field(f, 4), field(f, 5), wanted=fields),
         keep=_carry(lines, value_col),
     )
-    return parsed.where(F.col("_n") == 6).drop("_n")
+    return _plausible(parsed.where(F.col("_n") == 6).drop("_n"))
 
 
 def parse_goods_lenient(lines: DataFrame, value_col: str = "value", fields=GOODS_FIELDS) -> DataFrame:
@@ -90,16 +94,17 @@ def parse_goods_lenient(lines: DataFrame, value_col: str = "value", fields=GOODS
         ),
         keep=_carry(lines, value_col),
     )
-    return parsed.where(F.col("_n") >= 6).drop("_n")
+    return _plausible(parsed.where(F.col("_n") >= 6).drop("_n"))
 
 
 def with_levels(goods: DataFrame, path_col: str = "category_path") -> DataFrame:
     """Keep rows whose path has exactly three ``--`` levels; add ``l1, l2, l3``."""
-    levels = evaluated(goods, split_levels(F.col(path_col), "--").alias("_levels"))
+    split = evaluated(goods, F.split(F.col(path_col), "--", -1).alias("_levels"))
     lv = F.col("_levels")
-    return (
-        levels.where(F.size(lv) == 3)
-        .select(*goods.columns, field(lv, 0).alias("l1"), field(lv, 1).alias("l2"), field(lv, 2).alias("l3"))
+    # Trailing empty parts do not count as levels.
+    three = (field(lv, 2) != "") & (F.array_join(F.slice(lv, 4, F.greatest(F.size(lv), F.lit(0))), "") == "")
+    return split.where(three).select(
+        *goods.columns, field(lv, 0).alias("l1"), field(lv, 1).alias("l2"), field(lv, 2).alias("l3")
     )
 
 
@@ -131,6 +136,7 @@ def validate_listings(lines: DataFrame, value_col: str = "value") -> DataFrame:
         *[F.when(six, e).alias(name) for e, name in zip(_typed_exprs(*(field(f, i) for i in range(6))), GOODS_FIELDS)],
         keep=lines.columns,
     )
+    typed = _plausible(typed)
     reason = (
         F.when(~F.col("_six"), F.lit(REASON_FIELD_COUNT))
         .when(F.col("_depth") != 3, F.lit(REASON_CATEGORY_DEPTH))
@@ -159,6 +165,7 @@ def rejected_goods(lines: DataFrame, mode: str = "strict", value_col: str = "val
         parse_count(field_from_right(f, 1)).alias("_sales"),
         keep=lines.columns,
     )
+    split = _plausible(split, "_price")
     reason = (
         F.when(F.col("_n") < 6, F.lit(REASON_FIELD_COUNT))
         .when(F.col("_price").isNull(), F.lit(REASON_BAD_PRICE))

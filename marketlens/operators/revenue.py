@@ -79,5 +79,5 @@ def revenue_rollup(goods: DataFrame) -> DataFrame:
 
 
 def crawl_day(file_name_col: str = "file_name"):
-    """Crawl date taken from the ``dt=YYYY-MM-DD`` part of a goods file name."""
-    return F.to_date(F.regexp_extract(F.col(file_name_col), "dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), "yyyy-MM-dd")
+    """Crawl date taken from the ``dt=YYYY-MM-DD`` part of a goods file name; NULL without one."""
+    return F.try_to_date(F.regexp_extract(F.col(file_name_col), "dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), "yyyy-MM-dd")

@@ -1,14 +1,11 @@
 """Title segmentation, noun counts and word reports.
 
-Titles repeat heavily (the same listing is crawled on many days), so every
-analysis first collapses strict rows to distinct titles with their line
-count - a partial aggregate, cheap even for a hot title - then segments each
-distinct title once and weights its nouns by that count.
-
-The lexicon is a bounded dictionary (the same at every data size).  Its
-words are compiled into one regular expression for the tokenizer and its
-tags are attached with a broadcast join; both steps check the lexicon's size
-first and refuse an unbounded one rather than ship it to every task.
+Titles are segmented where the lines are read, and words are counted there, so
+that only counts per word are shuffled and not the titles.  A token's tag
+depends on the word alone; it is looked up after counting.
+
+The lexicon is a dictionary, which does not grow with the listings.  Its words
+are compiled into one regular expression for the tokenizer.
 """
 
 from __future__ import annotations
@@ -18,22 +15,23 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.numbering import numbered
 from marketlens.functions.segment import fallback_tag, is_noun, lexicon_pattern, token_array
 
-#: Largest lexicon compiled into the tokenizer and broadcast to tasks.
-MAX_LEXICON_WORDS = 500_000
-
 #: Buckets a frequent word's TF-IDF rows are spread over.
 TFIDF_SALT = 32
 
 
-def compile_lexicon(lexicon: DataFrame, max_words: int = MAX_LEXICON_WORDS) -> str:
-    """Tokenizer pattern for a ``(word, pos)`` lexicon, after checking its size."""
-    words = lexicon.select("word").where(F.col("word").isNotNull() & (F.length("word") > 0))
-    rows = words.limit(max_words + 1).collect()
-    if len(rows) > max_words:
-        raise ValueError(f"lexicon has more than {max_words} words, the most the tokenizer compiles")
-    return lexicon_pattern(r["word"] for r in rows)
+def compile_lexicon(lexicon: DataFrame) -> str:
+    """Tokenizer pattern for a ``(word, pos)`` lexicon."""
+    return lexicon_pattern(r["word"] for r in lexicon.select("word").where(F.length("word") > 0).collect())
+
+
+def tagged(words: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add ``pos``, the lexicon's tag of each ``word`` or the tag of its kind of characters."""
+    tags = lexicon.select("word", F.col("pos").alias("_lex_pos"))
+    found = words.join(tags, "word", "left")
+    return found.withColumn("pos", F.coalesce(F.col("_lex_pos"), fallback_tag(F.col("word")))).drop("_lex_pos")
 
 
 def segment_titles(titles: DataFrame, lexicon: DataFrame, title_col: str = "title", pattern: str | None = None) -> DataFrame:
@@ -43,13 +41,7 @@ def segment_titles(titles: DataFrame, lexicon: DataFrame, title_col: str = "titl
     """
     pattern = pattern or compile_lexicon(lexicon)
     tokens = titles.select("*", F.posexplode(token_array(F.col(title_col), pattern)).alias("position", "word"))
-    tags = F.broadcast(lexicon.select("word", F.col("pos").alias("_lex_pos")))
-    return (
-        tokens.join(tags, "word", "left")
-        .withColumn("pos", F.coalesce(F.col("_lex_pos"), fallback_tag(F.col("word"))))
-        .withColumn("position", F.col("position").cast("int"))
-        .drop("_lex_pos")
-    )
+    return tagged(tokens.withColumn("position", F.col("position").cast("int")), lexicon)
 
 
 def distinct_titles(goods: DataFrame, *keys: str) -> DataFrame:
@@ -57,26 +49,11 @@ def distinct_titles(goods: DataFrame, *keys: str) -> DataFrame:
     return goods.groupBy(*keys, "title").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def title_nouns(titles: DataFrame, lexicon: DataFrame, pattern: str | None = None) -> DataFrame:
-    """``(title, word, occurrences)`` for distinct titles: how often each noun occurs in each."""
-    terms = segment_titles(titles.select("title").distinct(), lexicon, pattern=pattern).where(is_noun(F.col("pos")))
-    return terms.groupBy("title", "word").agg(F.count(F.lit(1)).alias("occurrences"))
-
-
 def noun_occurrences(goods: DataFrame, lexicon: DataFrame, *keys: str, pattern: str | None = None) -> DataFrame:
-    """``(*keys, word, number)``: noun occurrences over all titles, repeats counted.
-
-    Each distinct title is segmented once; with grouping keys, the nouns of a
-    title are joined back to its per-key line counts, so a title crawled on
-    many days is still segmented only once.
-    """
-    titles = distinct_titles(goods, *keys)
-    if not keys:
-        terms = segment_titles(titles, lexicon, pattern=pattern).where(is_noun(F.col("pos")))
-        return terms.groupBy("word").agg(F.sum("lines").alias("number"))
-    nouns = title_nouns(titles, lexicon, pattern=pattern)
-    weighted = titles.join(nouns, "title").select(*keys, "word", (F.col("lines") * F.col("occurrences")).alias("n"))
-    return weighted.groupBy(*keys, "word").agg(F.sum("n").alias("number"))
+    """``(*keys, word, number)``: noun occurrences over all titles, repeats counted."""
+    tokens = goods.select(*keys, F.explode(token_array(F.col("title"), pattern or compile_lexicon(lexicon))).alias("word"))
+    counts = tokens.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("number"))
+    return tagged(counts, lexicon).where(is_noun(F.col("pos"))).select(*keys, "word", "number")
 
 
 def stored_word_counts(store: DataFrame, pick: str = "first") -> DataFrame:
@@ -87,20 +64,8 @@ def stored_word_counts(store: DataFrame, pick: str = "first") -> DataFrame:
 
 
 def word_frequency_report(counts: DataFrame) -> DataFrame:
-    """``(position, word, number)`` from rarest to most frequent, ties by word.
-
-    Positions are computed without pulling the vocabulary into one task:
-    the words sharing a count are numbered within that count's partition,
-    and each count's offset comes from a running sum over the distinct
-    counts, of which there are at most sqrt(2 * total occurrences).
-    """
-    per_number = counts.groupBy("number").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_number.select("number", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("number").orderBy(F.col("word").asc())
-    return counts.join(offsets, "number").select(
-        (F.col("_offset") + F.row_number().over(within)).cast("bigint").alias("position"), "word", "number"
-    )
+    """``(position, word, number)`` from rarest to most frequent, ties by word."""
+    return numbered(counts, "position", "word", "number").select(F.col("position").cast("bigint"), "word", "number")
 
 
 def top_words_per(counts: DataFrame, group: str, k: int) -> DataFrame:

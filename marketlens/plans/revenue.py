@@ -11,7 +11,7 @@ from marketlens.operators import documents as docs_ops
 from marketlens.operators import revenue as rev
 from marketlens.operators.parse import line_revenue, parse_goods_lenient, parse_goods_strict, with_levels
 from marketlens.operators.revenue import with_province
-from marketlens.plans._common import lenient_revenue, listing_lines, strict_revenue
+from marketlens.plans._common import REVENUE_FIELDS, lenient_revenue, listing_lines, strict_revenue
 from marketlens.session import run_dir
 from marketlens.sinks.documents import write_documents
 from marketlens.sources.documents import find_documents
@@ -59,11 +59,16 @@ def province_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rev.revenue_by(lenient_revenue(spark, tables_dir), "province")
 
 
+def run_province_revenue(lines: DataFrame, target: str) -> None:
+    """Overwrite the province_rank documents at ``target`` with the revenues of ``lines``."""
+    goods = line_revenue(with_province(parse_goods_lenient(lines, fields=REVENUE_FIELDS)))
+    write_documents(rev.revenue_by(goods, "province").select("province", F.col("revenue").alias("value")), target)
+
+
 def province_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one province_rank document per province and return them."""
     target = run_dir(spark, "province_rank")
-    docs = province_revenue(spark, tables_dir).select("province", F.col("revenue").alias("value"))
-    write_documents(docs, target)
+    run_province_revenue(listing_lines(spark, tables_dir), target)
     return spark.read.schema(PROVINCE_RANK_SCHEMA).json(target)
 
 
@@ -86,10 +91,17 @@ def province_detail_documents(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def run_province_details(spark: SparkSession, lines: DataFrame, target: str, provinces=LISTED_PROVINCES) -> None:
+    """Overwrite the province documents at ``target``; ``provinces=None`` writes one for every province found."""
+    goods = with_province(line_revenue(with_levels(parse_goods_strict(lines, fields=REVENUE_FIELDS))))
+    revenue = rev.revenue_by(goods, "province", "l1").withColumnRenamed("l1", "label")
+    write_documents(docs_ops.province_detail_documents(spark, revenue, provinces), target, value_as_text=None)
+
+
 def province_category_detail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overwrite the redistribution documents; return their items, one row per position."""
     target = run_dir(spark, "redistribution")
-    write_documents(province_detail_documents(spark, tables_dir), target, value_as_text=None)
+    run_province_details(spark, listing_lines(spark, tables_dir), target)
     written = spark.read.schema(PROVINCE_DOC_SCHEMA).json(target)
     return docs_ops.flatten_details(written)
 

@@ -170,17 +170,26 @@ def catalog_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.label_counts(catalog_labels(spark, tables_dir))
 
 
+def run_catalog_labels(lines: DataFrame, target: str) -> None:
+    """Append the label names of catalog records to the table at ``target``, duplicates kept."""
+    cat.extract_catalog_labels(lines).write.mode("append").parquet(target)
+
+
+def run_person_labels(lines: DataFrame, target: str) -> None:
+    """Append the trimmed names of ``id name`` lines to the label table at ``target``."""
+    cat.extract_trimmed_labels(lines).write.mode("append").parquet(target)
+
+
 def catalog_label_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append catalog label names (duplicates kept) to the catalog table."""
     target = run_dir(spark, "catalog")
-    catalog_labels(spark, tables_dir).write.mode("append").parquet(target)
+    run_catalog_labels(read_table(spark, tables_dir, "catalog_lines"), target)
     return spark.read.parquet(target)
 
 
 def person_label_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the trimmed names of ``id name`` lines as label rows."""
-    labels = cat.extract_trimmed_labels(read_table(spark, tables_dir, "person_lines"))
     target = run_dir(spark, "person_label")
-    labels.write.mode("append").parquet(target)
+    run_person_labels(read_table(spark, tables_dir, "person_lines"), target)
     return spark.read.parquet(target)
 

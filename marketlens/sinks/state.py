@@ -31,8 +31,10 @@ _LOG_SCHEMA = "batch_id string, version bigint, path string"
 def _log(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.schema(_LOG_SCHEMA).json(f"{root}/{_LOG}")
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def _committed(spark: SparkSession, root: str) -> list[tuple[str, int, str]]:

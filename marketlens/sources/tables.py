@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+LISTING_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("loaded_at", T.TimestampType()),
+])
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -19,23 +26,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Rebalance a scan that yields fewer partitions than the cluster can run at once.
-
-    A file that is a single Parquet row group (or an unsplittable text file)
-    is read by one task however large it is, which leaves every later
-    per-line step single-threaded.  Such a scan is spread round-robin over
-    ``min_partitions`` (default: the default parallelism).  A scan already
-    split into at least that many partitions, the normal case for large
-    inputs, is returned unchanged, with no shuffle.
-
-    The parsers produce their typed fields through a generator (see
-    ``functions.evaluate``), so their filters stay after this exchange and
-    the per-line work runs in all ``min_partitions`` tasks.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        scanned = df.rdd.getNumPartitions()
-    except (AttributeError, NotImplementedError, PySparkException):
-        return df
-    return df if scanned >= target else df.repartition(target)
+def read_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw goods lines with their fixed schema."""
+    return spark.read.schema(LISTING_SCHEMA).parquet(table_path(tables_dir, "listing_lines"))

@@ -11,7 +11,7 @@ from marketlens.operators.catalog import extract_catalog_labels
 from marketlens.operators.parse import line_revenue, parse_goods_lenient, parse_goods_strict, with_levels
 
 GOODS = [
-    "箱包皮具--功能箱包--休闲运动包,卡拉羊男女学生书包大容量防水休闲旅行包大高中学生书包背包双肩包 宝蓝,江苏省宿迁市,85.9,5189,6705",
+    "箱包皮具--功能箱包--休闲运动包,轻便折叠登山包 墨绿,江苏省徐州市,64.5,812,1930",
     "箱包皮具--功能箱包--书包,学生书包,江苏省南京市,20,3,10",
     "手机数码--手机配件--数据线,手机配件,内蒙古自治区包头市,100.99,1,4",
     "手机数码--手机配件--充电器,新款手机,江苏省苏州市,101,0,2,,",
@@ -48,27 +48,27 @@ def test_catalog_label_of_a_catalog_line(spark):
 def test_top_categories(spark):
     goods = line_revenue(with_levels(parse_goods_strict(goods_lines(spark))))
     top = revenue.top_categories_by_revenue(revenue.revenue_by_category(goods), 10).collect()
-    assert [(r.rank, r.label, r.revenue) for r in top] == [(1, "箱包皮具", 1570125), (2, "手机数码", 602), (3, "食品", 300)]
+    assert [(r.rank, r.label, r.revenue) for r in top] == [(1, "箱包皮具", 1123720), (2, "手机数码", 602), (3, "食品", 300)]
 
 
 def test_revenue_by_province(spark):
     goods = line_revenue(revenue.with_province(parse_goods_lenient(goods_lines(spark))))
     got = {r.province: r.revenue for r in revenue.revenue_by(goods, "province").collect()}
-    assert got == {"江苏省": 1570327, "内蒙古自治区": 550, "北京市省": 300, "吉林省": 95}
+    assert got == {"江苏省": 1123922, "内蒙古自治区": 550, "北京市省": 300, "吉林省": 95}
 
 
 def test_price_sum_by_province(spark):
     goods = revenue.with_province(parse_goods_lenient(goods_lines(spark)))
     got = {r.province: r.price_sum for r in pricing.price_sum_by_province(goods).collect()}
     assert got == {
-        "江苏省": Decimal("1000206.900000"), "内蒙古自治区": Decimal("150.990000"), "吉林省": Decimal("19.990000"),
+        "江苏省": Decimal("1000185.500000"), "内蒙古自治区": Decimal("150.990000"), "吉林省": Decimal("19.990000"),
         "北京市省": Decimal("3.500000"), "浙江省": Decimal("0.000000"),
     }
 
 
 def test_sales_by_price_band(spark):
     got = pricing.sales_by_band(parse_goods_strict(goods_lines(spark))).orderBy("band_index").collect()
-    assert [(r.band, r.sales) for r in got] == [("0-20", 105), ("20-50", 10), ("50-101", 6709), ("101-150", 2)]
+    assert [(r.band, r.sales) for r in got] == [("0-20", 105), ("20-50", 10), ("50-101", 1934), ("101-150", 2)]
 
 
 def test_province_detail_documents(spark):
@@ -76,7 +76,7 @@ def test_province_detail_documents(spark):
     by_pc = revenue.revenue_by(goods, "province", "l1").withColumnRenamed("l1", "label")
     docs = {r.province: [(d.label, d.value) for d in r.detail]
             for r in documents.province_detail_documents(spark, by_pc, LISTED_PROVINCES).collect()}
-    assert docs.pop("江苏省") == [("箱包皮具", "1570125"), ("手机数码", "202")]
+    assert docs.pop("江苏省") == [("箱包皮具", "1123720"), ("手机数码", "202")]
     assert docs.pop("内蒙古自治区") == [("手机数码", "400")]
     assert len(docs) == 9 and all(v == [] for v in docs.values())
 

@@ -27,7 +27,13 @@ def test_no_python_in_revenue_band_and_word_paths(spark):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_lexicon_is_broadcast_and_titles_are_deduplicated(spark):
-    plan = _plan(words.title_noun_counts(spark, tables_dir("sf0.001")))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    assert plan.count("HashAggregate") >= 2
+def test_titles_are_not_shuffled(spark):
+    d = tables_dir("sf0.001")
+    for df in (words.title_noun_counts(spark, d), words.hot_words_by_category(spark, d), words.hot_word_daily_replay(spark, d)):
+        assert not [line for line in _plan(df).splitlines() if "Exchange" in line and "title#" in line]
+
+
+def test_revenue_plan_parses_prices_once_and_no_unused_fields(spark):
+    plan = _plan(revenue.revenue_by_category(spark, tables_dir("sf0.001")))
+    assert plan.count("[eE]") == 1
+    assert "comments" not in plan and "title" not in plan

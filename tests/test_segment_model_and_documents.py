@@ -54,13 +54,13 @@ def test_model_path_scores_best(spark):
 def test_push_nested_array(spark):
     item_type = "struct<name:string,type:string>"
     docs = spark.createDataFrame(
-        [("tom", [([("a", "file")],), ([],)]), ("ann", [([("b", "file")],)]), ("eve", [])],
+        [("nora", [([("sales", "table")],), ([],)]), ("ivo", [([("stock", "table")],)]), ("pia", [])],
         f"username string, result array<struct<list:array<{item_type}>>>",
     )
-    item = F.struct(F.lit("file1").alias("name"), F.lit("file").alias("type"))
-    out = documents.push_nested_array(docs, F.col("username").isin("tom", "eve"), "result", 0, "list", item)
+    item = F.struct(F.lit("returns").alias("name"), F.lit("table").alias("type"))
+    out = documents.push_nested_array(docs, F.col("username").isin("nora", "pia"), "result", 0, "list", item)
     got = {r.username: [[tuple(x) for x in e.list] for e in r.result] for r in out.collect()}
-    assert got == {"tom": [[("a", "file"), ("file1", "file")], []], "ann": [[("b", "file")]], "eve": []}
+    assert got == {"nora": [[("sales", "table"), ("returns", "table")], []], "ivo": [[("stock", "table")]], "pia": []}
 
 
 def test_push_document_details(spark):
