@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.fields import field_from_right, split_fields
 from marketlens.functions.regions import province_of
 from marketlens.operators import audit
-from marketlens.operators.parse import GOODS_FIELDS, rejected_goods, validate_listings
+from marketlens.operators.parse import GOODS_FIELDS, parse_goods_strict, rejected_goods, validate_listings
+from marketlens.operators.revenue import crawl_day
 from marketlens.plans._common import lenient_goods, listing_lines, strict_goods, strict_levels
 from marketlens.session import run_dir
+from marketlens.sinks import state
 
 _GOODS = ["file_name", "line_no", *GOODS_FIELDS]
 
@@ -50,23 +54,23 @@ def validated_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_listing_validation(lines: DataFrame, target: str) -> str:
-    """Validate raw lines once and write them as one table partitioned by ``status``.
+    """Validate raw lines once and make them the current version of the table at ``target``.
 
-    ``status=valid`` is the typed goods table and ``status=rejected`` the
+    ``status`` ``valid`` marks the typed goods rows and ``rejected`` the
     quarantine (typed fields where the line had six, the raw line and the
     reason).  A single pass writes both, so they always partition the same
-    input; rerunning overwrites the previous output.
+    input; readers see the latest run.
     """
     checked = validate_listings(lines.select("file_name", "line_no", "value"))
     status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
-    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(target)
+    state.commit_state(lines.sparkSession, target, uuid.uuid4().hex, checked.withColumn("status", status))
     return target
 
 
 def listing_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate every line, write the goods and quarantine tables, return every line with its reason."""
     target = run_listing_validation(listing_lines(spark, tables_dir), run_dir(spark, "listing_validation"))
-    return spark.read.parquet(target).select(*_GOODS, "reason")
+    return state.read_state(spark, target).select(*_GOODS, "reason")
 
 
 def file_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,3 +99,36 @@ def address_province_map(spark: SparkSession, tables_dir: str) -> DataFrame:
         .distinct()
     )
     return addresses.select("address", province_of(F.col("address")).alias("province"))
+
+
+def fail_fast_parse_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first line of each goods file at which a load that must not skip unreadable numbers would stop."""
+    lines = listing_lines(spark, tables_dir)
+    checked = validate_listings(lines.select("file_name", "line_no", "value"))
+    fields = split_fields(F.col("value"), ",")
+    failing = checked.where((F.size(fields) == 6) & (F.col("price").isNull() | F.col("sales").isNull()))
+    of_price = F.col("price").isNull()
+    stop = F.struct(
+        "line_no", F.when(of_price, "price").otherwise("sales").alias("field"),
+        F.when(of_price, F.get(fields, 3)).otherwise(F.get(fields, 5)).alias("value"),
+    )
+    return failing.groupBy("file_name").agg(F.min(stop).alias("stop")).select("file_name", "stop.*")
+
+
+def run_listing_snapshot(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
+    """Make one row per listing, with its newest price and sales, the current snapshot at ``target``; return it."""
+    key = ["category_path", "title", "address"]
+    goods = parse_goods_strict(lines).where("price is not null and sales is not null").withColumn("day", crawl_day("file_name"))
+    newest = F.max(F.struct("day", "loaded_at", "file_name", "line_no", "price", "sales"))
+    snapshot = goods.groupBy(*key).agg(
+        newest.alias("newest"), F.min("day").alias("first_day"), F.size(F.collect_set("day")).cast("long").alias("days"),
+        F.min("price").alias("lowest_price"), F.max("price").alias("highest_price"),
+    )
+    columns = [*key, "newest.price", "newest.sales", "first_day", F.col("newest.day").alias("last_day"), "days", "lowest_price", "highest_price"]
+    state.commit_state(spark, target, uuid.uuid4().hex, snapshot.select(*columns))
+    return state.read_state(spark, target)
+
+
+def listing_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The snapshot of all listings crawled so far."""
+    return run_listing_snapshot(spark, listing_lines(spark, tables_dir), run_dir(spark, "listing_snapshot"))

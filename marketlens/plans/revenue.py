@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.functions.fields import split_fields, split_levels
 from marketlens.functions.regions import LISTED_PROVINCES
 from marketlens.operators import documents as docs_ops
 from marketlens.operators import revenue as rev
@@ -13,7 +14,7 @@ from marketlens.operators.parse import line_revenue, parse_goods_lenient, parse_
 from marketlens.operators.revenue import with_province
 from marketlens.plans._common import REVENUE_FIELDS, lenient_revenue, listing_lines, strict_revenue
 from marketlens.session import run_dir
-from marketlens.sinks.documents import write_documents
+from marketlens.sinks.documents import read_documents, write_documents
 from marketlens.sources.documents import find_documents
 from marketlens.sources.tables import read_table
 
@@ -41,7 +42,7 @@ def top_category_revenue(spark: SparkSession, tables_dir: str, k: int = TOP_K) -
 
 
 def run_top_category_revenue(spark: SparkSession, lines: DataFrame, target: str, k: int = TOP_K) -> str:
-    """Rank categories over ``lines`` and overwrite the label_rank documents at ``target``."""
+    """Rank categories over ``lines`` and replace the label_rank documents at ``target``."""
     goods = line_revenue(with_levels(parse_goods_strict(lines)))
     top = rev.top_categories_by_revenue(rev.revenue_by_category(goods), k)
     write_documents(top.select("rank", "label", F.col("revenue").alias("value")), target)
@@ -51,7 +52,7 @@ def run_top_category_revenue(spark: SparkSession, lines: DataFrame, target: str,
 def top_category_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the ten best categories as label documents and return what was written."""
     target = run_top_category_revenue(spark, listing_lines(spark, tables_dir), run_dir(spark, "label_rank"))
-    return spark.read.schema(LABEL_RANK_SCHEMA).json(target)
+    return read_documents(spark, target, LABEL_RANK_SCHEMA)
 
 
 def province_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def province_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_province_revenue(lines: DataFrame, target: str) -> None:
-    """Overwrite the province_rank documents at ``target`` with the revenues of ``lines``."""
+    """Replace the province_rank documents at ``target`` with the revenues of ``lines``."""
     goods = line_revenue(with_province(parse_goods_lenient(lines, fields=REVENUE_FIELDS)))
     write_documents(rev.revenue_by(goods, "province").select("province", F.col("revenue").alias("value")), target)
 
@@ -69,7 +70,7 @@ def province_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one province_rank document per province and return them."""
     target = run_dir(spark, "province_rank")
     run_province_revenue(listing_lines(spark, tables_dir), target)
-    return spark.read.schema(PROVINCE_RANK_SCHEMA).json(target)
+    return read_documents(spark, target, PROVINCE_RANK_SCHEMA)
 
 
 def revenue_by_province_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def province_detail_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_province_details(spark: SparkSession, lines: DataFrame, target: str, provinces=LISTED_PROVINCES) -> None:
-    """Overwrite the province documents at ``target``; ``provinces=None`` writes one for every province found."""
+    """Replace the province documents at ``target``; ``provinces=None`` writes one for every province found."""
     goods = with_province(line_revenue(with_levels(parse_goods_strict(lines, fields=REVENUE_FIELDS))))
     revenue = rev.revenue_by(goods, "province", "l1").withColumnRenamed("l1", "label")
     write_documents(docs_ops.province_detail_documents(spark, revenue, provinces), target, value_as_text=None)
@@ -102,7 +103,7 @@ def province_category_detail_job(spark: SparkSession, tables_dir: str) -> DataFr
     """Overwrite the redistribution documents; return their items, one row per position."""
     target = run_dir(spark, "redistribution")
     run_province_details(spark, listing_lines(spark, tables_dir), target)
-    written = spark.read.schema(PROVINCE_DOC_SCHEMA).json(target)
+    written = read_documents(spark, target, PROVINCE_DOC_SCHEMA)
     return docs_ops.flatten_details(written)
 
 
@@ -160,6 +161,21 @@ def province_detail_find(spark: SparkSession, tables_dir: str, province: str = "
     return docs_ops.flatten_details(found, keep_empty=False)
 
 
+def province_revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the province revenue report counts and the report by category leaves out, per province.
+
+    ``extra_fields`` is revenue of lines with more than six fields, ``category_depth`` of
+    lines whose path has not three levels, and ``reported`` the rest.
+    """
+    lines = listing_lines(spark, tables_dir).select("value", F.size(split_fields(F.col("value"), ",")).alias("fields"))
+    goods = line_revenue(with_province(parse_goods_lenient(lines, fields=REVENUE_FIELDS)))
+    part = F.when(F.col("fields") > 6, "extra_fields").when(
+        F.size(split_levels(F.col("category_path"))) != 3, "category_depth").otherwise("reported")
+    parts = ("extra_fields", "category_depth", "reported")
+    of_part = [F.coalesce(F.sum(F.when(F.col("part") == p, F.col("revenue"))), F.lit(0)).alias(p) for p in parts]
+    return goods.withColumn("part", part).groupBy("province").agg(F.sum("revenue").alias("total_revenue"), *of_part)
+
+
 def province_docs_push(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append this run's ranked category revenues to every stored document of the province."""
     items = docs_ops.detail_items(revenue_by_province_category(spark, tables_dir))
@@ -167,7 +183,7 @@ def province_docs_push(spark: SparkSession, tables_dir: str) -> DataFrame:
     updated = docs_ops.push_document_details(stored, items)
     target = run_dir(spark, "province_docs")
     write_documents(updated, target, value_as_text=None)
-    return spark.read.schema(PROVINCE_DOC_SCHEMA).json(target)
+    return read_documents(spark, target, PROVINCE_DOC_SCHEMA)
 
 
 
@@ -195,4 +211,4 @@ def push_nested_array(spark: SparkSession, tables_dir: str) -> DataFrame:
     pushed = docs_ops.push_nested_array(matched, listed, "result", 0, "list", F.col("_item")).drop("_item")
     target = run_dir(spark, "nested_docs")
     write_documents(pushed, target, value_as_text=None)
-    return spark.read.schema(NESTED_DOC_SCHEMA).json(target)
+    return read_documents(spark, target, NESTED_DOC_SCHEMA)

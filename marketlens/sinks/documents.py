@@ -1,18 +1,26 @@
-"""Document outputs: one JSON document per row (or any Spark document connector)."""
+"""Document outputs: JSON documents, one per row, replaced as a whole by the next run."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.sinks import state
+
 
-def write_documents(df: DataFrame, target: str, mode: str = "overwrite", fmt: str = "json",
-                    options: dict | None = None, value_as_text: str | None = "value") -> None:
-    """Write rows as documents; ``value`` is stored as text, as the report readers expect.
+def write_documents(df: DataFrame, target: str, value_as_text: str | None = "value") -> None:
+    """Make the rows of ``df`` the current documents of ``target``; ``value`` is stored as text.
 
-    Report jobs overwrite their previous output, so a rerun replaces rather
-    than duplicates it.
+    A rerun replaces the documents that readers see.  Earlier versions stay in
+    their own folders, so nothing in ``target`` is deleted.
     """
     if value_as_text and value_as_text in df.columns:
         df = df.withColumn(value_as_text, F.col(value_as_text).cast("string"))
-    df.write.mode(mode).format(fmt).options(**(options or {})).save(target)
+    state.commit_state(df.sparkSession, target, uuid.uuid4().hex, df, fmt="json")
+
+
+def read_documents(spark: SparkSession, target: str, schema) -> DataFrame:
+    """The current documents of ``target``."""
+    return state.read_state(spark, target, schema, fmt="json")

@@ -62,13 +62,13 @@ def _latest_path(committed: list[tuple[str, int, str]]) -> str | None:
     return max(committed, key=lambda c: c[1])[2] if committed else None
 
 
-def read_state(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+def read_state(spark: SparkSession, root: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
     """The latest committed state, or None if nothing was committed yet."""
     path = _latest_path(_committed(spark, root))
     if path is None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    return reader.format(fmt).load(path)
 
 
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
@@ -84,20 +84,20 @@ def is_applied(spark: SparkSession, root: str, batch_id: str) -> bool:
 
 
 def _commit(spark: SparkSession, root: str, batch_id: str, new_state: DataFrame,
-            committed: list[tuple[str, int, str]]) -> tuple[int, str]:
+            committed: list[tuple[str, int, str]], fmt: str = "parquet") -> tuple[int, str]:
     for b, v, p in committed:
         if b == batch_id:
             return v, p
     version = 1 + max((v for _, v, _ in committed), default=0)
     path = _fresh_folder(root, version)
-    new_state.write.parquet(path)
+    new_state.write.format(fmt).save(path)
     _record(spark, root, batch_id, version, path)
     return version, path
 
 
-def commit_state(spark: SparkSession, root: str, batch_id: str, new_state: DataFrame) -> int:
+def commit_state(spark: SparkSession, root: str, batch_id: str, new_state: DataFrame, fmt: str = "parquet") -> int:
     """Write ``new_state`` as the next version unless ``batch_id`` was applied; return the version."""
-    return _commit(spark, root, batch_id, new_state, _committed(spark, root))[0]
+    return _commit(spark, root, batch_id, new_state, _committed(spark, root), fmt)[0]
 
 
 def seed_state(spark: SparkSession, root: str, initial: DataFrame, batch_id: str = "initial") -> int:

@@ -11,6 +11,7 @@ from marketlens.operators.numbering import numbered
 from marketlens.operators.parse import line_revenue, parse_goods_strict, rejected_goods
 from marketlens.plans import revenue, streams, taxonomy
 from marketlens.sinks import state
+from marketlens.sinks.documents import read_documents
 from marketlens.sources.tables import read_listings
 from marketlens.sources.text import read_encoded_lines, read_text_lines
 from marketlens.streaming import jobs
@@ -88,7 +89,7 @@ def test_reports_are_replaced_and_label_tables_grow(spark, scratch):
         revenue.run_province_revenue(lines, f"{scratch}/report")
         revenue.run_province_details(spark, lines, f"{scratch}/details", provinces=None)
         taxonomy.run_catalog_labels(labels, f"{scratch}/labels")
-    assert spark.read.json(f"{scratch}/report").count() == spark.read.json(f"{scratch}/details").count() == 1
+    assert read_documents(spark, f"{scratch}/report", revenue.PROVINCE_RANK_SCHEMA).count() == read_documents(spark, f"{scratch}/details", revenue.PROVINCE_DOC_SCHEMA).count() == 1
     assert spark.read.parquet(f"{scratch}/labels").count() == 2
 
 

@@ -8,6 +8,7 @@ from compare import tables_dir
 from marketlens.operators import merge
 from marketlens.plans import listings, pricing, revenue, taxonomy, words
 from marketlens.sinks import state
+from marketlens.sinks.documents import read_documents
 from marketlens.sources.tables import read_table
 
 
@@ -63,7 +64,7 @@ def test_report_jobs_overwrite_their_output(spark, scratch):
     target = os.path.join(scratch, "label_rank")
     revenue.run_top_category_revenue(spark, lines, target)
     revenue.run_top_category_revenue(spark, lines, target)
-    written = spark.read.json(target)
+    written = read_documents(spark, target, revenue.LABEL_RANK_SCHEMA)
     assert written.count() == 10
     assert sorted(r["rank"] for r in written.collect()) == list(range(1, 11))
 
@@ -72,7 +73,7 @@ def test_validation_job_partitions_the_input(spark, scratch):
     d = tables_dir("sf0.001")
     lines = read_table(spark, d, "listing_lines")
     out = listings.run_listing_validation(lines, os.path.join(scratch, "validated"))
-    written = spark.read.parquet(out)
+    written = state.read_state(spark, out)
     assert written.count() == lines.count()
     assert written.where((F.col("status") == "valid") != F.col("reason").isNull()).count() == 0
 
