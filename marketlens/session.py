@@ -7,8 +7,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: Settings the jobs rely on: UTC timestamps, AQE, and the legacy charset
-#: switches that let built-in ``decode`` read GBK.
+#: Settings the jobs rely on: UTC timestamps and adaptive plans.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
