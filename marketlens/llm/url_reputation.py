@@ -76,7 +76,7 @@ def host_reputations(outcomes: DataFrame, z: float = 1.645) -> dict[str, DataFra
     )
     total = hosts.agg(F.sum("bad"), F.sum("pages")).first()
     overall = ((total[0] or 0) + 1) / ((total[1] or 0) + 2)
-    parents, parent_key = None, None
+    parents = None
     found = {}
     for key, parent in (("suffix", None), ("domain", "suffix"), ("host", "domain")):
         kept = [key] + ([parent] if parent else [])

@@ -26,7 +26,7 @@ def chunked(payload: Column, chunk_chars: int) -> Column:
         F.transform(starts, lambda at: F.substring(payload, at + 1, F.lit(chunk_chars)))
     )
     cut = F.flatten(F.transform(pieces, lambda piece: F.split(piece, _LOOKALIKE)))
-    return F.when(F.contains(payload, F.lit(f"{_VERSION}")), cut).otherwise(pieces)
+    return F.when(F.contains(payload, F.lit(_VERSION)), cut).otherwise(pieces)
 
 
 def find_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
