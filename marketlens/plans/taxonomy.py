@@ -33,6 +33,13 @@ def _paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.category_paths(decoded_category_lines(spark, tables_dir))
 
 
+def _stored_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same paths written out once, for jobs that read them several times."""
+    folder = run_dir(spark, "category_paths")
+    _paths(spark, tables_dir).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def category_path_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First three path levels of each category line that has them."""
     return _paths(spark, tables_dir).select("line_id", "l1", "l2", "l3")
@@ -100,7 +107,7 @@ def second_level_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def third_level_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New level-3 rows, one per (name, parent) not stored yet."""
     labels, seconds, thirds = _stores(spark, tables_dir)
-    paths = _paths(spark, tables_dir)
+    paths = _stored_paths(spark, tables_dir)
     new_seconds = tx.build_second_level(paths, labels, seconds)
     return tx.build_third_level(paths, seconds, new_seconds, thirds)
 
@@ -108,7 +115,7 @@ def third_level_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def third_level_build_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The legacy level-3 load: every path line, minus names that are level-2 names."""
     labels, seconds, _ = _stores(spark, tables_dir)
-    paths = _paths(spark, tables_dir)
+    paths = _stored_paths(spark, tables_dir)
     new_seconds = tx.build_second_level(paths, labels, seconds)
     return tx.build_third_level_legacy(paths, seconds, new_seconds)
 
@@ -144,7 +151,7 @@ def category_hierarchy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "category_hierarchy")
     seconds.write.parquet(f"{root}/second")
     thirds.write.parquet(f"{root}/third")
-    added = run_category_hierarchy(spark, _paths(spark, tables_dir), labels, f"{root}/second", f"{root}/third",
+    added = run_category_hierarchy(spark, _stored_paths(spark, tables_dir), labels, f"{root}/second", f"{root}/third",
                                    f"{root}/_staging")
     return added.select(F.col("level").cast("int"), F.col("id").cast("int"), "name", F.col("parent_id").cast("int"))
 
