@@ -68,11 +68,23 @@ def push_document_details(docs: DataFrame, items: DataFrame, key: str = "provinc
 def push_nested_array(docs: DataFrame, where: Column, array_col: str, index: int, field: str, item: Column) -> DataFrame:
     """Append ``item`` to ``array_col[index].field`` in documents matching ``where``.
 
-    The document-store update ``$push: {"<array_col>.<index>.<field>": item}``
-    as a column transform; documents that do not match, or whose array is
-    shorter than ``index + 1``, are unchanged.
+    The document-store update ``$push: {"<array_col>.<index>.<field>": item}`` as a column
+    expression.  A null list counts as empty.  A null or missing entry at ``index`` is created with
+    nothing but the item, after null entries if the array is shorter.  Documents for
+    which ``where`` is false or null are unchanged.
     """
+    array_type = docs.schema[array_col].dataType
+    entry = array_type.elementType
+    empty = F.array().cast(entry[field].dataType)
+    created = F.struct(*[
+        (F.array(item) if f.name == field else F.lit(None)).cast(f.dataType).alias(f.name) for f in entry.fields
+    ])
+    stored = F.coalesce(F.col(array_col), F.array().cast(array_type))
+    missing = F.greatest(F.lit(index + 1) - F.size(stored), F.lit(0))
+    entries = F.concat(stored, F.array_repeat(F.lit(None).cast(entry), missing))
+
     def update(x: Column, i: Column) -> Column:
-        return F.when(i == index, x.withField(field, F.array_append(F.coalesce(x[field], F.array()), item))).otherwise(x)
+        pushed = x.withField(field, F.concat(F.coalesce(x[field], empty), F.array(item).cast(entry[field].dataType)))
+        return F.when(i != index, x).when(x.isNull(), created).otherwise(pushed)
 
-    return docs.withColumn(array_col, F.when(where, F.transform(F.col(array_col), update)).otherwise(F.col(array_col)))
+    return docs.withColumn(array_col, F.when(where, F.transform(entries, update)).otherwise(F.col(array_col)))

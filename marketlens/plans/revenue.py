@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.fields import split_fields, split_levels
-from marketlens.functions.regions import LISTED_PROVINCES
+from marketlens.functions.regions import LISTED_PROVINCES, province_of
 from marketlens.operators import documents as docs_ops
 from marketlens.operators import revenue as rev
 from marketlens.operators.parse import line_revenue, parse_goods_lenient, parse_goods_strict, with_levels
@@ -176,39 +176,48 @@ def province_revenue_reconciliation(spark: SparkSession, tables_dir: str) -> Dat
     return goods.withColumn("part", part).groupBy("province").agg(F.sum("revenue").alias("total_revenue"), *of_part)
 
 
+def run_document_push(spark: SparkSession, lines: DataFrame, stored: DataFrame, target: str) -> None:
+    """Write the ``stored`` province documents, with the ranked category revenues of ``lines`` appended, to ``target``."""
+    goods = with_province(line_revenue(with_levels(parse_goods_strict(lines, fields=REVENUE_FIELDS))))
+    items = docs_ops.detail_items(rev.revenue_by(goods, "province", "l1").withColumnRenamed("l1", "label"))
+    write_documents(docs_ops.push_document_details(stored, items), target, value_as_text=None)
+
+
 def province_docs_push(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append this run's ranked category revenues to every stored document of the province."""
-    items = docs_ops.detail_items(revenue_by_province_category(spark, tables_dir))
-    stored = read_table(spark, tables_dir, "province_docs")
-    updated = docs_ops.push_document_details(stored, items)
     target = run_dir(spark, "province_docs")
-    write_documents(updated, target, value_as_text=None)
+    run_document_push(spark, listing_lines(spark, tables_dir), read_table(spark, tables_dir, "province_docs"), target)
     return read_documents(spark, target, PROVINCE_DOC_SCHEMA)
 
 
+def run_output_push(stored: DataFrame, where: Column, item: Column, target: str) -> None:
+    """Write the ``stored`` result documents to ``target``, with ``item`` appended to the first result of matching ones."""
+    pushed = docs_ops.push_nested_array(stored, where, "result", 0, "list", item)
+    write_documents(pushed, target, value_as_text=None)
 
-NESTED_DOC_SCHEMA = T.StructType([
-    T.StructField("province", T.StringType()),
-    T.StructField("result", T.ArrayType(T.StructType([T.StructField("list", docs_ops.DETAIL_TYPE)]))),
-])
+
+def province_docs_nested_push(spark: SparkSession, tables_dir: str, username: str = "oskar") -> DataFrame:
+    """Record a new ranking table in the first result of every document of one owner."""
+    stored = read_table(spark, tables_dir, "province_result_docs")
+    target = run_dir(spark, "province_result_docs")
+    item = F.struct(F.lit("ranking").alias("name"), F.lit("table").alias("type"))
+    run_output_push(stored, F.col("username") == username, item, target)
+    return read_documents(spark, target, stored.schema)
 
 
 def push_nested_array(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append each listed province's best category of this run at ``result.0.list`` of its documents.
+    """Record each province's best category of this run in the first result of the province's documents.
 
-    The documents are the stored province documents reshaped to
-    ``{province, result: [{list: detail}]}``; the item is the province's
-    highest-revenue level-1 category as ``{label, value}``.
+    The item is named after the highest-revenue level-1 category and has the type ``category``.
+    Documents name provinces in full, the report by its own rule, so ``北京市`` is found as ``北京市省``.
     """
-    stored = read_table(spark, tables_dir, "province_docs")
-    empty = F.array().cast(docs_ops.DETAIL_TYPE)
-    nested = stored.select("province", F.array(F.struct(F.coalesce("detail", empty).alias("list"))).alias("result"))
+    stored = read_table(spark, tables_dir, "province_result_docs")
     best = province_category_rank(spark, tables_dir).where(F.col("rank") == 1).select(
-        "province", F.struct("label", F.col("revenue").cast("string").alias("value")).alias("_item")
+        F.col("province").alias("_reported"), F.col("label").alias("_best")
     )
-    matched = nested.join(best, "province", "left")
-    listed = F.col("province").isin(list(LISTED_PROVINCES)) & F.col("_item").isNotNull()
-    pushed = docs_ops.push_nested_array(matched, listed, "result", 0, "list", F.col("_item")).drop("_item")
+    matched = stored.join(best, province_of(F.col("province")) == F.col("_reported"), "left")
+    item = F.struct(F.col("_best").alias("name"), F.lit("category").alias("type"))
+    pushed = docs_ops.push_nested_array(matched, F.col("_best").isNotNull(), "result", 0, "list", item)
     target = run_dir(spark, "nested_docs")
-    write_documents(pushed, target, value_as_text=None)
-    return read_documents(spark, target, NESTED_DOC_SCHEMA)
+    write_documents(pushed.drop("_reported", "_best"), target, value_as_text=None)
+    return read_documents(spark, target, stored.schema)

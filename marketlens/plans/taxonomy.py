@@ -11,8 +11,9 @@ from marketlens.operators import catalog as cat
 from marketlens.operators import taxonomy as tx
 from marketlens.plans._common import strict_levels
 from marketlens.session import run_dir
+from marketlens.sinks import state
 from marketlens.sources.tables import read_table
-from marketlens.sources.text import decode_bytes
+from marketlens.sources.text import decode_bytes, recover_mixed_lines
 
 #: Encoding of the category files.
 CATEGORY_CHARSET = "gbk"
@@ -156,6 +157,53 @@ def category_hierarchy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return added.select(F.col("level").cast("int"), F.col("id").cast("int"), "name", F.col("parent_id").cast("int"))
 
 
+def run_dimension_repair(spark: SparkSession, labels: DataFrame, seconds: DataFrame, thirds: DataFrame, target: str) -> DataFrame:
+    """Merge category rows stored twice and write the repaired dimensions under ``target``.
+
+    ``target/label``, ``target/second`` and ``target/third`` replace what an earlier run left there, and
+    ``target/removed`` lists every removed row with the id of its ``survivor``.  Returns the surviving rows.
+    """
+    found = f"{target}/_staging-{uuid.uuid4().hex}"
+    tx.repair_dimension(labels, seconds, thirds).write.parquet(found)
+    repaired = spark.read.parquet(found)
+    kept = tx.surviving_rows(repaired)
+    tables = {
+        "label": kept.where("level = 1").select("id", F.col("name").alias("label")),
+        "second": kept.where("level = 2").select("id", "name", F.col("parent_id").alias("label_id")),
+        "third": kept.where("level = 3").select("id", "name", F.col("parent_id").alias("second_id")),
+        "removed": repaired.where("id <> survivor").select("level", "id", "name", "survivor"),
+    }
+    for name, rows in tables.items():
+        state.commit_state(spark, f"{target}/{name}", uuid.uuid4().hex, rows)
+    return kept
+
+
+def category_dimension_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored category dimension without the rows that reruns stored twice."""
+    return run_dimension_repair(spark, *_stores(spark, tables_dir), run_dir(spark, "repaired_dimension"))
+
+
+def run_charset_recovery(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
+    """Recover lines (``line_id``, ``raw``) that are each UTF-8 or GBK.
+
+    ``target/lines`` holds the recovered lines as UTF-8 text and ``target/quarantine`` those valid in
+    neither; both replace an earlier run's.  Returns all lines with ``charset`` and ``value``.
+    """
+    found = f"{target}/_staging-{uuid.uuid4().hex}"
+    recover_mixed_lines(lines).write.parquet(found)
+    judged = spark.read.parquet(found)
+    bad = F.col("charset") == "bad"
+    state.commit_state(spark, f"{target}/lines", uuid.uuid4().hex, judged.where(~bad).select("value"), fmt="text")
+    state.commit_state(spark, f"{target}/quarantine", uuid.uuid4().hex, judged.where(bad).select("line_id", "raw"))
+    return judged.select("line_id", "charset", "value")
+
+
+def mixed_charset_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category lines decoded in the charset that each was written in, so that no name is garbled."""
+    lines = read_table(spark, tables_dir, "category_lines").select("line_id", "raw")
+    return run_charset_recovery(spark, lines, run_dir(spark, "recovered_lines"))
+
+
 def category_dimension_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored dimension flattened to one row per level-3 entry."""
     labels, seconds, thirds = _stores(spark, tables_dir)
@@ -199,4 +247,3 @@ def person_label_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = run_dir(spark, "person_label")
     run_person_labels(read_table(spark, tables_dir, "person_lines"), target)
     return spark.read.parquet(target)
-

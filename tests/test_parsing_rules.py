@@ -99,3 +99,9 @@ def test_gbk_decoding_replaces_bad_bytes(spark):
     got = [r.v for r in df.select(decode_bytes(F.col("raw")).alias("v")).collect()]
     assert got == [b.decode("gbk", errors="replace") for b in raw]
     assert got[0] == "汽车用品--手表" and got[2] == "电�" and got[4] == "a\tb\r"
+
+
+def test_gbk_decoding_keeps_user_defined_pairs(spark):
+    cases = {b"\xa5\x97x": "\ue69cx", b"\xfe\xfe": "\ue4c5", b"a\xb5\xff1": "a\ufffd1", b"\xff\x80a": "\ufffd\ufffda", b"\xb5": "\ufffd", b"\xaa\x7f": "\ufffd\x7f"}
+    df = spark.createDataFrame([(bytearray(b),) for b in cases], "raw binary")
+    assert [r.v for r in df.select(decode_bytes(F.col("raw")).alias("v")).collect()] == list(cases.values())

@@ -52,15 +52,27 @@ def test_model_path_scores_best(spark):
 
 
 def test_push_nested_array(spark):
-    item_type = "struct<name:string,type:string>"
+    table, new = ("sales", "table"), ("returns", "table")
     docs = spark.createDataFrame(
-        [("nora", [([("sales", "table")],), ([],)]), ("ivo", [([("stock", "table")],)]), ("pia", [])],
-        f"username string, result array<struct<list:array<{item_type}>>>",
+        [
+            ("nora", [("d1", [table]), ("d2", [])]), ("ivo", [("d1", [table])]), ("pia", []), ("pia", None), ("nora", [None, ("d2", None)]),
+            ("nora", [("d1", None)]), ("nora", [("d1", [None, new])]), (None, []),
+        ],
+        "username string, result array<struct<run:string,list:array<struct<name:string,type:string>>>>",
     )
     item = F.struct(F.lit("returns").alias("name"), F.lit("table").alias("type"))
-    out = documents.push_nested_array(docs, F.col("username").isin("nora", "pia"), "result", 0, "list", item)
-    got = {r.username: [[tuple(x) for x in e.list] for e in r.result] for r in out.collect()}
-    assert got == {"nora": [[("sales", "table"), ("returns", "table")], []], "ivo": [[("stock", "table")]], "pia": []}
+
+    def pushed(index):
+        out = documents.push_nested_array(docs, F.col("username").isin("nora", "pia"), "result", index, "list", item)
+        return [None if r.result is None else [None if e is None else (e.run, e.list) for e in r.result] for r in out.collect()]
+
+    assert pushed(0) == [
+        [("d1", [table, new]), ("d2", [])], [("d1", [table])], [(None, [new])], [(None, [new])], [(None, [new]), ("d2", None)],
+        [("d1", [new])], [("d1", [None, new, new])], [],
+    ]
+    assert pushed(1)[:5] == [
+        [("d1", [table]), ("d2", [new])], [("d1", [table])], [None, (None, [new])], [None, (None, [new])], [None, ("d2", [new])],
+    ]
 
 
 def test_push_document_details(spark):
