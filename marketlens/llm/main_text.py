@@ -13,6 +13,9 @@ _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)(?:>|\Z)|([^<]+|<)""", re.S
 )
 _HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+#: Names such as ``has-sidebar`` tell what is inside or beside an element, not what it is.
+_STATE = re.compile("(?:has|with|no|without)[-_A-Z]")
+_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -32,10 +35,10 @@ ENDS_PARAGRAPH = frozenset(
 )
 #: Words in class, id or role that mark what surrounds an article.
 SURROUNDING = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments comentarios complementary "
-    "contentinfo cookie cookies consent disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices "
-    "pager pagination popup promo promoted related replies respond search share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar widget".split()
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentaires comentarios commentlist comments "
+    "complementary contentinfo cookie cookies consent disqus footer gdpr kommentare masthead menu modal nav navbar navigation newsletter "
+    "notice notices pager pagination popup promo promoted related replies respond search share sharing sidebar signup social sponsor "
+    "sponsored subscribe toolbar widget".split()
 )
 
 
@@ -82,8 +85,8 @@ def _left_out(tag: str, attributes: str, parent: Element) -> bool:
         return not in_article
     if tag in ("article", "main", "body", "html") or not attributes:
         return False
-    words = (w for value in _HINT.findall(attributes) for w in re.split(r"[^a-z]+", value.lower()))
-    return not SURROUNDING.isdisjoint(words)
+    names = (name for value in _HINT.findall(attributes) for name in value.strip("\"'").split() if not _STATE.match(name))
+    return any(word.lower() in SURROUNDING for name in names for word in _NAME_PART.findall(name))
 
 
 def read_page(html: str) -> Page:

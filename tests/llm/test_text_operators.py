@@ -109,6 +109,21 @@ def test_page_text_is_the_article():
     assert main_text.main_text(page) == "A & b\nFirst, with a link.\nSecond line here"
 
 
+#: Made-up paragraphs for pages of different layouts.
+STORY = ("The council met on Monday, and after a long debate it agreed, narrowly, to repair the bridge.", "Short one.")
+
+
+@pytest.mark.parametrize("layout", [
+    '<div class="wrapper has-sidebar"><div class="post">{}</div><div class="sidebarLeft"><p>Fine, warm, dry, all day.</p></div></div>',
+    '<div class="with-nav"><main>{}</main></div><ol class="commentlist"><li><p>No, no, no, and once more, no, said I, and so say we all.</p></ol>',
+    '<table><tr><td><ul class="menu"><li><a href="/">News, and more</a></ul></td><td>{}</td></tr></table>',
+    '<header><p>All the news, every day</p></header><div>{}</div><div class="cookie-notice"><p>Cookies, and so on, and on, and on.</p></div>',
+])
+def test_article_is_found_in_any_layout(layout):
+    page = layout.format("".join(f"<p>{p}</p>" for p in STORY))
+    assert main_text.main_text(f"<body>{page}</body>") == "\n".join(STORY)
+
+
 @pytest.mark.parametrize("page", ["", "<", "<p", "<a href='x>y", "<script>x", "</p></div><!-- y", "<div>" * 5000, "<nav>menu</nav>"])
 def test_broken_pages_have_little_text(page):
     assert len(main_text.main_text(page)) <= 1
