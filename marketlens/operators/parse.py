@@ -60,11 +60,22 @@ def _split(lines: DataFrame, value_col: str, keep_value: bool = False) -> DataFr
     return lines.select(*keep, split_fields(F.col(value_col), ",").alias(_FIELDS))
 
 
-def parse_goods_strict(lines: DataFrame, value_col: str = "value", fields=GOODS_FIELDS) -> DataFrame:
+def _stop_at_unreadable(goods: DataFrame, on_error: str) -> DataFrame:
+    """With ``on_error='fail'``, reading a price or sales number that could not be parsed stops the job."""
+    if on_error not in ("null", "fail"):
+        raise ValueError("on_error must be 'null' or 'fail'")
+    wanted = [c for c in ("price", "sales") if on_error == "fail" and c in goods.columns]
+    return goods.withColumns({
+        c: F.when(F.col(c).isNull(), F.raise_error(F.lit(f"unreadable {c} in a goods line"))).otherwise(F.col(c)) for c in wanted
+    }) if wanted else goods
+
+
+def parse_goods_strict(lines: DataFrame, value_col: str = "value", fields=GOODS_FIELDS, on_error: str = "null") -> DataFrame:
     """Lines with exactly six comma fields, typed; other lines give nothing.
 
     ``fields`` limits the goods columns produced (and so the parsing done)
-    to those a caller uses.
+    to those a caller uses.  An unreadable price or sales number becomes null, or stops
+    the job if ``on_error`` is ``fail``.
     """
     f = F.col(_FIELDS)
     parsed = evaluated(
@@ -73,13 +84,13 @@ def parse_goods_strict(lines: DataFrame, value_col: str = "value", fields=GOODS_
         *_typed(field(f, 0), field(f, 1), field(f, 2), field(f, 3), field(f, 4), field(f, 5), wanted=fields),
         keep=_carry(lines, value_col),
     )
-    return _plausible(parsed.where(F.col("_n") == 6).drop("_n"))
+    return _stop_at_unreadable(_plausible(parsed.where(F.col("_n") == 6).drop("_n")), on_error)
 
 
-def parse_goods_lenient(lines: DataFrame, value_col: str = "value", fields=GOODS_FIELDS) -> DataFrame:
+def parse_goods_lenient(lines: DataFrame, value_col: str = "value", fields=GOODS_FIELDS, on_error: str = "null") -> DataFrame:
     """Lines with six or more comma fields; the title absorbs extra commas.
 
-    ``fields`` limits the goods columns produced to those a caller uses.
+    ``fields`` limits the goods columns produced to those a caller uses; ``on_error`` is as for strict lines.
     """
     f = F.col(_FIELDS)
     n = F.size(f)
@@ -94,7 +105,7 @@ def parse_goods_lenient(lines: DataFrame, value_col: str = "value", fields=GOODS
         ),
         keep=_carry(lines, value_col),
     )
-    return _plausible(parsed.where(F.col("_n") >= 6).drop("_n"))
+    return _stop_at_unreadable(_plausible(parsed.where(F.col("_n") >= 6).drop("_n")), on_error)
 
 
 def with_levels(goods: DataFrame, path_col: str = "category_path") -> DataFrame:

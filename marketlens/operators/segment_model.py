@@ -9,8 +9,8 @@ longer word - which the longest-match rule never does.  Letter runs, digit
 runs and characters outside the lexicon are single units with the smoothed
 probability of an unseen word.
 
-The model holds one probability per lexicon word, a bounded dictionary
-checked by ``compile_lexicon``; decoding runs per title in Arrow batches.
+The model holds one probability per lexicon word, so its size does not grow with
+the titles; decoding runs per title in Arrow batches.
 """
 
 from __future__ import annotations

@@ -20,9 +20,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOG = "_batches"
 _LOG_SCHEMA = "batch_id string, version bigint, path string"
@@ -37,11 +39,21 @@ def _log(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
-def _committed(spark: SparkSession, root: str) -> list[tuple[str, int, str]]:
+class _Position(NamedTuple):
+    """Where a state table stands: its latest version, and the version that holds a given batch."""
+
+    version: int | None = None
+    path: str | None = None
+    applied: int | None = None
+
+
+def _position(spark: SparkSession, root: str, batch_id: str | None = None) -> _Position:
+    """One row from the log, however many batches it holds."""
     log = _log(spark, root)
     if log is None:
-        return []
-    return [(r["batch_id"], r["version"], r["path"]) for r in log.collect()]
+        return _Position()
+    of_batch = F.when(F.col("batch_id") == F.lit(batch_id), F.col("version"))
+    return _Position(*log.agg(F.max("version"), F.max_by("path", "version"), F.max(of_batch)).first())
 
 
 def _record(spark: SparkSession, root: str, batch_id: str, version: int, path: str) -> None:
@@ -54,17 +66,12 @@ def _fresh_folder(root: str, version: int) -> str:
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    versions = [v for _, v, _ in _committed(spark, root)]
-    return max(versions) if versions else None
-
-
-def _latest_path(committed: list[tuple[str, int, str]]) -> str | None:
-    return max(committed, key=lambda c: c[1])[2] if committed else None
+    return _position(spark, root).version
 
 
 def read_state(spark: SparkSession, root: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
     """The latest committed state, or None if nothing was committed yet."""
-    path = _latest_path(_committed(spark, root))
+    path = _position(spark, root).path
     if path is None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -73,31 +80,29 @@ def read_state(spark: SparkSession, root: str, schema=None, fmt: str = "parquet"
 
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
     """A committed version of the state."""
-    paths = [p for _, v, p in _committed(spark, root) if v == version]
-    if not paths:
+    log = _log(spark, root)
+    found = log.where(F.col("version") == version).first() if log is not None else None
+    if found is None:
         raise ValueError(f"version {version} is not committed under {root}")
-    return spark.read.parquet(paths[0])
+    return spark.read.parquet(found["path"])
 
 
 def is_applied(spark: SparkSession, root: str, batch_id: str) -> bool:
-    return any(b == batch_id for b, _, _ in _committed(spark, root))
+    return _position(spark, root, batch_id).applied is not None
 
 
-def _commit(spark: SparkSession, root: str, batch_id: str, new_state: DataFrame,
-            committed: list[tuple[str, int, str]], fmt: str = "parquet") -> tuple[int, str]:
-    for b, v, p in committed:
-        if b == batch_id:
-            return v, p
-    version = 1 + max((v for _, v, _ in committed), default=0)
+def _commit(spark: SparkSession, root: str, batch_id: str, rows: DataFrame, latest: int | None, fmt: str = "parquet") -> int:
+    version = (latest or 0) + 1
     path = _fresh_folder(root, version)
-    new_state.write.format(fmt).save(path)
+    rows.write.format(fmt).save(path)
     _record(spark, root, batch_id, version, path)
-    return version, path
+    return version
 
 
 def commit_state(spark: SparkSession, root: str, batch_id: str, new_state: DataFrame, fmt: str = "parquet") -> int:
     """Write ``new_state`` as the next version unless ``batch_id`` was applied; return the version."""
-    return _commit(spark, root, batch_id, new_state, _committed(spark, root), fmt)[0]
+    position = _position(spark, root, batch_id)
+    return position.applied or _commit(spark, root, batch_id, new_state, position.version, fmt)
 
 
 def seed_state(spark: SparkSession, root: str, initial: DataFrame, batch_id: str = "initial") -> int:
@@ -112,16 +117,15 @@ def apply_batch(spark: SparkSession, root: str, batch_id: str,
     An empty root is first seeded from ``initial`` (the stored table the
     state starts from).  Returns the version holding the batch's result.
     """
-    committed = _committed(spark, root)
-    if not committed:
+    position = _position(spark, root, batch_id)
+    if position.version is None:
         if initial is None:
             raise ValueError(f"no state under {root} and no initial table to seed it")
-        committed = [("initial", *_commit(spark, root, "initial", initial, committed))]
-    for b, v, _ in committed:
-        if b == batch_id:
-            return v
-    current = spark.read.parquet(_latest_path(committed))
-    return _commit(spark, root, batch_id, update(current), committed)[0]
+        seed_state(spark, root, initial)
+        position = _position(spark, root, batch_id)
+    if position.applied:
+        return position.applied
+    return _commit(spark, root, batch_id, update(spark.read.parquet(position.path)), position.version)
 
 
 def append_batch(spark: SparkSession, root: str, batch_id: str, rows: DataFrame) -> bool:
@@ -130,19 +134,16 @@ def append_batch(spark: SparkSession, root: str, batch_id: str, rows: DataFrame)
     Batches are read back together, so every batch has the same flat layout
     (no partition folders, which an empty batch would lack).
     """
-    committed = _committed(spark, root)
-    if any(b == batch_id for b, _, _ in committed):
+    position = _position(spark, root, batch_id)
+    if position.applied:
         return False
-    version = 1 + max((v for _, v, _ in committed), default=0)
-    path = _fresh_folder(root, version)
-    rows.write.parquet(path)
-    _record(spark, root, batch_id, version, path)
+    _commit(spark, root, batch_id, rows, position.version)
     return True
 
 
 def read_appended(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """The union of every committed batch of an append table (None if empty)."""
-    paths = [p for _, _, p in sorted(_committed(spark, root), key=lambda c: c[1])]
+    paths = [r["path"] for r in applied_batches(spark, root).select("path").collect()]
     if not paths:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read

@@ -3,12 +3,13 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import tables_dir
 from marketlens.operators.audit import late_files, repeated_lines
 from marketlens.operators.numbering import numbered
-from marketlens.operators.parse import line_revenue, parse_goods_strict, rejected_goods
+from marketlens.operators.parse import line_revenue, parse_goods_lenient, parse_goods_strict, rejected_goods
 from marketlens.plans import revenue, streams, taxonomy
 from marketlens.sinks import state
 from marketlens.sinks.documents import read_documents
@@ -56,6 +57,16 @@ def test_absurd_prices_are_rejected_and_reported(spark):
     assert [r.reason for r in rejected_goods(lines).collect()] == ["bad_price", "bad_price"]
 
 
+def test_a_load_can_stop_at_unreadable_numbers(spark):
+    good = spark.createDataFrame([("a--b--c,t,x,1,0,5",), ("only,three,fields",)], "value string")
+    bad = good.union(spark.createDataFrame([("a--b--c,t,x,1,0,many",)], "value string"))
+    for parse in (parse_goods_strict, parse_goods_lenient):
+        assert [r.sales for r in parse(good, on_error="fail").collect()] == [5]
+        assert sorted((r.sales for r in parse(bad).collect()), key=str) == [5, None]
+        with pytest.raises(Exception, match="unreadable sales"):
+            parse(bad, on_error="fail").collect()
+
+
 def test_late_files_use_utc_and_skip_names_without_a_day(spark):
     rows = [("goods/dt=2026-09-01/a.csv", 1790000000), ("goods/other.csv", 1790000000)]
     lines = spark.createDataFrame(rows, "file_name string, s long").select("file_name", F.timestamp_seconds("s").alias("loaded_at"))
