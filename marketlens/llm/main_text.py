@@ -21,7 +21,7 @@ _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript template iframe xmp".split())
-#: Elements that are never part of an article.
+#: Elements that are not part of an article.
 LEFT_OUT = RAW | frozenset("nav footer aside form button select dialog menu head svg canvas object audio video".split())
 #: Inline elements; all others start a block of text of their own.
 INLINE = frozenset(
@@ -40,7 +40,10 @@ SURROUNDING = frozenset(
     "notice notices pager pagination popup promo promoted related replies respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
-
+#: Those of them that name a text of its own, which may be longer than the article.
+OWN_TEXT = frozenset(
+    "comment commentaires comentarios commentlist comments consent cookie cookies disqus gdpr kommentare notice notices replies respond".split()
+)
 
 #: Elements nested deeper than this become siblings, as in browsers.
 MOST_DEPTH = 512
@@ -54,8 +57,14 @@ class Element:
 
     tag: str
     parent: Element | None
+    mark: str = ""
     left_out: bool = False
     depth: int = 0
+    own_weight: float = 0.0
+    weight: float = 0.0
+    articles: int = 0
+    mains: int = 0
+    titles: int = 0
     points: float = 0.0
     chars: int = 0
     link_chars: int = 0
@@ -72,26 +81,92 @@ class Element:
 
 @dataclass
 class Page:
-    """The text blocks of a page in order, each with the element that holds it."""
+    """The text blocks of a page in order, each with the element that holds it, and all elements in order."""
 
     blocks: list[tuple[Element, str]] = field(default_factory=list)
+    elements: list[Element] = field(default_factory=list)
+
+
+def _points(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
 
 
-def _left_out(tag: str, attributes: str, parent: Element) -> bool:
-    if parent.left_out or tag in LEFT_OUT:
-        return True
-    in_article = any(e.tag in ("article", "main") for e in parent.ancestors())
+def _mark(tag: str, attributes: str, parent: Element) -> str:
+    """Why an element seems to surround the article: its ``tag``, its ``name``, or a name for a text of its ``own``."""
+    if tag in LEFT_OUT and tag != "form":
+        return "tag"
     if tag == "header":  # an article's own header holds its title
-        return not in_article
-    if tag in ("article", "main", "body", "html") or not attributes:
-        return False
+        return "" if any(e.tag in ("article", "main") for e in parent.ancestors()) else "tag"
+    if tag in ("article", "main", "body", "html"):
+        return ""
     names = (name for value in _HINT.findall(attributes) for name in value.strip("\"'").split() if not _STATE.match(name))
-    return any(word.lower() in SURROUNDING for name in names for word in _NAME_PART.findall(name))
+    words = {word.lower() for name in names for word in _NAME_PART.findall(name)} & SURROUNDING
+    return "own" if words & OWN_TEXT else "name" if words or tag == "form" else ""
+
+
+def _weigh(elements: list[Element], marks: tuple[str, ...], kept: set[Element]) -> None:
+    """Sum up the text, articles and titles in each element, without what the ``marks`` leave out."""
+    for e in elements:
+        e.left_out = e.parent is not None and (e.parent.left_out or e.mark in marks and e not in kept)
+        e.weight, e.articles, e.mains, e.titles = 0.0 if e.left_out else e.own_weight, 0, 0, 0
+    for e in reversed(elements):
+        if e.weight:
+            e.articles += e.tag == "article"
+            e.mains += e.tag == "main"
+            e.titles += e.tag == "h1"
+            if e.parent is not None:
+                e.parent.weight += e.weight
+                e.parent.articles += e.articles
+                e.parent.mains += e.mains
+                e.parent.titles += e.titles
+
 
+def _holding_article(elements: list[Element]) -> set[Element]:
+    """The marked elements that hold the article all the same, such as a form around the whole page.
 
-def read_page(html: str) -> Page:
-    """Split markup into text blocks, tolerating tags that are missing or cut off."""
+    An element around ``<main>`` always does.  Comments and notices can outweigh an article, so an element
+    named after them needs the only ``<article>``, or the page's title and most of its text.  Any other name or a form
+    needs an ``<article>`` when none stands outside, or most of the text when no article is marked elsewhere.
+    """
+    root, kept = elements[0], set()
+    _weigh(elements, (), kept)
+    kept.update(e for e in elements if e.mark and e.mains)
+    _weigh(elements, ("tag",), kept)
+    kept.update(
+        e for e in elements
+        if e.mark == "own" and (e.articles == root.articles == 1 and not root.mains or e.titles and 2 * e.weight > root.weight)
+    )
+    _weigh(elements, ("tag", "own"), kept)
+
+    def standing_free() -> set[Element]:
+        hidden, free = set(), set()
+        for e in elements:
+            if e.left_out or e.parent in hidden or e.mark == "name" and e not in kept:
+                hidden.add(e)
+            elif e.weight and e.tag in ("article", "main"):
+                free.add(e)
+        return free
+
+    unsure = [e for e in elements if e.mark == "name" and e not in kept and (e.articles or 2 * e.weight > root.weight)]
+    free = standing_free() if unsure else set()
+    for e in sorted(unsure, key=lambda e: -e.weight):
+        holds = e.articles and not free
+        if not holds and 2 * e.weight > root.weight:
+            elsewhere = free.difference(e.ancestors())
+            holds = len(elsewhere) != 1 and all(a.tag != "main" for a in elsewhere)  # several are teasers
+        if holds:
+            kept.add(e)
+            free = standing_free()
+    return kept
+
+
+def read_page(html: str, kept: frozenset[int] = frozenset()) -> Page:
+    """Split markup into text blocks, tolerating tags that are missing or cut off.
+
+    Leaves out the text of marked elements, but for those whose numbers are in ``kept``.
+    """
     page, root = Page(), Element("html", None)
+    page.elements.append(root)
     node, holder = root, root  # the innermost open element, and the innermost that is not inline
     text: list[str] = []
     link_chars, links, at = 0, 0, 0
@@ -131,6 +206,8 @@ def read_page(html: str) -> Page:
             at = len(html) if end < 0 else end + 1
             continue
         if plain is not None:
+            if not links and not plain.isspace():
+                node.own_weight += _points(plain)
             if not node.left_out:
                 text.append(plain)
                 link_chars += len(plain) * (links > 0)
@@ -140,6 +217,8 @@ def read_page(html: str) -> Page:
             close(name.lower())
         else:
             tag = name.lower()
+            if node.tag == "head" and tag not in VOID and tag not in RAW:  # its end tag may be missing
+                close("head")
             if tag in ENDS_PARAGRAPH:
                 close("p", {"td", "th", "button", "object"})
             if tag in ("li", "td", "th", "tr", "dt", "dd", "option"):
@@ -157,7 +236,10 @@ def read_page(html: str) -> Page:
                 while node.depth >= MOST_DEPTH:
                     links -= node.tag == "a"
                     node = node.parent
-                node = Element(tag, node, _left_out(tag, attributes, node), node.depth + 1)
+                mark = _mark(tag, attributes, node)
+                left_out = node.left_out or mark != "" and len(page.elements) not in kept
+                node = Element(tag, node, mark, left_out, node.depth + 1)
+                page.elements.append(node)
                 links += tag == "a"
                 if tag not in INLINE:
                     holder = node
@@ -172,11 +254,14 @@ def main_text(html: str) -> str:
     length; half of that goes to the next element out, a third to the one after, and so on.
     An element's score is discounted by the share of its text that is links.  The best element
     is kept, with the siblings that score at least a fifth of it and the paragraphs and headings beside it.
+    What surrounds an article by its tag or name is left out before, unless it holds the article.
     """
     page = read_page(html)
+    if any(e.mark for e in page.elements) and (holding := _holding_article(page.elements)):
+        page = read_page(html, frozenset(i for i, e in enumerate(page.elements) if e in holding))
     reached: dict[Element, None] = {}
     for holder, block in page.blocks:
-        points = 1 + block.count(",") + min(len(block) / 100, 3)
+        points = _points(block)
         outer = holder.parent if holder.tag in PARAGRAPHS else holder
         for distance, element in enumerate((outer or holder).ancestors(), 1):
             element.points += points / distance

@@ -124,6 +124,19 @@ def test_article_is_found_in_any_layout(layout):
     assert main_text.main_text(f"<body>{page}</body>") == "\n".join(STORY)
 
 
+@pytest.mark.parametrize("layout", [
+    '<div class="content-sidebar-wrap"><main>{}</main><div class="sidebar"><p>Fine, warm, dry, all day.</p></div></div>',
+    '<form id="aspnetForm"><div><p>Search</p></div><div class="post">{}</div><div class="comments"><p>No, no, no, no, no, no, no, no.</p></div></form>',
+    '<p><a href="/">Home</a></p><div class="sidebar-layout"><div id="page-with-menu">{}</div></div><form><p>Your mail</p></form>',
+    '<div class="share-page"><article>{}</article></div><div class="related"><article><p>More, and more, of this.</p></article></div>',
+    '<div class="post">{}</div><div class="comments"><article><p>No, no, no, no, no, no.</p></article><article><p>So, so, so, so.</p></article></div>',
+    '<main>{}</main><div class="sidebar"><p>Fine, warm, dry, all day, and so on, and on, and on, and on, and on, and on, and on.</p></div>',
+])
+def test_article_is_kept_in_elements_named_after_its_surroundings(layout):
+    page = layout.format("".join(f"<p>{p}</p>" for p in STORY))
+    assert main_text.main_text(f"<head><title>x</title><body>{page}") == "\n".join(STORY)
+
+
 @pytest.mark.parametrize("page", ["", "<", "<p", "<a href='x>y", "<script>x", "</p></div><!-- y", "<div>" * 5000, "<nav>menu</nav>"])
 def test_broken_pages_have_little_text(page):
     assert len(main_text.main_text(page)) <= 1
