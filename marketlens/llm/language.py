@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Iterable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,8 @@ from marketlens.llm.vocabulary import ship_file, shipped_ranks
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 #: A longer run of letters is scored in parts of this many bytes.
 _PART = 48
+#: So many words of one or more texts are looked up at once.
+_PORTION = 20_000
 
 
 def _words(text: str) -> Counter:
@@ -80,8 +84,6 @@ class WordScores(dict):
 
     def add(self, words: list[str]) -> None:
         """The forward algorithm, position by position for all words: sums over all segmentations."""
-        if len(self) + len(words) > self.limit:
-            self.clear()
         parts, owner = [], []
         for i, word in enumerate(words):
             text = b" " + word.encode()
@@ -103,6 +105,39 @@ class WordScores(dict):
         np.add.at(scores, np.array(owner, np.int64), totals)
         self.update(zip(words, scores))
 
+    def totals(self, texts: Iterable[Counter], count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Log probability of each of ``count`` texts in each language, and which of them have words.
+
+        Adds up a portion of words at a time, so the texts can have more words than the table may hold.
+        """
+        totals, worded = np.zeros((count, self.probabilities.shape[1])), np.zeros(count, bool)
+        most = max(1, min(_PORTION, self.limit))
+        portion, size = [], 0
+
+        def add_up():
+            every = set().union(*(part for _, part in portion))
+            new = [w for w in every if w not in self]
+            if len(self) + len(new) > self.limit:
+                self.clear()
+                new = list(every)
+            if new:
+                self.add(new)
+            for i, part in portion:
+                totals[i] += np.fromiter(part.values(), float) @ np.array([self[w] for w in part])
+                worded[i] = True
+
+        for i, words in enumerate(texts):
+            entries = iter(words.items())
+            for part in [words] if 0 < len(words) <= most else iter(lambda: dict(islice(entries, most)), {}):
+                if size + len(part) > most:
+                    add_up()
+                    portion, size = [], 0
+                portion.append((i, part))
+                size += len(part)
+        if portion:
+            add_up()
+        return totals, worded
+
 
 def predict_language(docs: DataFrame, vocabulary: str, langs: list[str], probabilities: np.ndarray, slice_rows: int = 256) -> DataFrame:
     """The most probable language of each whole text.
@@ -118,21 +153,12 @@ def predict_language(docs: DataFrame, vocabulary: str, langs: list[str], probabi
         scores = WordScores(shipped_ranks(name), model.value) if langs else None
         for batch in batches:
             for part in (batch.slice(i, slice_rows) for i in range(0, batch.num_rows, slice_rows)):
-                texts = [_words(t.as_py() or "") if langs else {} for t in part.column(2)]
-                every = set().union(*texts)
-                if new := [w for w in every if w not in scores] if langs else []:
-                    scores.add(new)
-                    if len(scores) < len(every):  # the table started anew
-                        scores.add([w for w in every if w not in scores])
-                found, sure = [], []
-                for words in texts:
-                    if not words:
-                        found.append("und")
-                        sure.append(0.0)
-                        continue
-                    total = np.fromiter(words.values(), float) @ np.array([scores[w] for w in words])
-                    found.append(langs[int(total.argmax())])
-                    sure.append(float(1 / np.exp(total - total.max()).sum()))
+                found, sure = ["und"] * part.num_rows, [0.0] * part.num_rows
+                if langs:
+                    totals, worded = scores.totals((_words(t.as_py() or "") for t in part.column(2)), part.num_rows)
+                    for i in np.flatnonzero(worded):
+                        found[i] = langs[int(totals[i].argmax())]
+                        sure[i] = float(1 / np.exp(totals[i] - totals[i].max()).sum())
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:2], pa.array(found, pa.string()), pa.array(sure, pa.float64())],
                     ["doc_id", "text_hash", "lang_pred", "score"],

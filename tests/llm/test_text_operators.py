@@ -96,6 +96,16 @@ def test_language_is_learned_from_labelled_texts(spark):
     assert {r.lang_pred for r in language.predict_language(new, path, *nothing).collect()} == {"und"}
 
 
+def test_language_of_texts_with_more_words_than_the_table_holds(spark):
+    # Made-up words: all of five letters out of fourteen, some of which the first text has already.
+    words = ["".join(w) for w in itertools.product("abdeghilmnorst", repeat=5)]
+    docs = spark.createDataFrame([(1, " ".join(words[:9])), (2, " ".join(words))], "doc_id long, text string").coalesce(1)
+    path = os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken")
+    chances = np.array([[0.4, 0.5], [0.6, 0.5]])  # the rarest piece decides
+    found = language.predict_language(docs, path, ["en", "de"], chances, slice_rows=1).collect()
+    assert sorted((r.doc_id, r.lang_pred) for r in found) == [(1, "de"), (2, "de")]
+
+
 def test_vocabulary_holds_every_byte():
     ranks = vocabulary.read_ranks(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
     assert all(bytes([b]) in ranks for b in range(256))
