@@ -16,8 +16,8 @@ from marketlens.llm.vocabulary import ship_file, shipped_ranks
 
 #: Words are runs of letters, so that digits and punctuation say nothing about the language.
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
-#: A longer run of letters is scored in parts of this many bytes.
-_PART = 48
+#: Words of more bytes than this together are scored one half after the other.
+_MOST_BYTES = 500_000
 #: So many words of one or more texts are looked up at once.
 _PORTION = 20_000
 
@@ -26,15 +26,24 @@ def _words(text: str) -> Counter:
     return Counter(_WORD.findall(text.lower()))
 
 
-def _pieces(word: bytes, ranks: dict[bytes, int], longest: int):
+def _reach(ranks: dict[bytes, int]) -> dict[bytes, int]:
+    """The length of the longest piece that begins with each three bytes."""
+    reach: dict[bytes, int] = {}
+    for piece in ranks:
+        if len(piece) > reach.get(piece[:3], 2):
+            reach[piece[:3]] = len(piece)
+    return reach
+
+
+def _pieces(word: bytes, ranks: dict[bytes, int], reach: dict[bytes, int]):
     """All vocabulary pieces within a word: (start, end, rank)."""
     for start in range(len(word)):
-        for end in range(start + 1, min(len(word), start + longest) + 1):
+        for end in range(start + 1, min(len(word), start + reach.get(word[start : start + 3], 2)) + 1):
             if (rank := ranks.get(word[start:end])) is not None:
                 yield start, end, rank
 
 
-def fit_pieces(docs: DataFrame, vocabulary: str, fit_rows: int = 10_000, longest: int = 12) -> tuple[list[str], np.ndarray]:
+def fit_pieces(docs: DataFrame, vocabulary: str, fit_rows: int = 10_000) -> tuple[list[str], np.ndarray]:
     """Learn how probable each vocabulary piece is in each language.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; rows without a language or text are left out.
@@ -50,6 +59,7 @@ def fit_pieces(docs: DataFrame, vocabulary: str, fit_rows: int = 10_000, longest
 
     def count(batches):
         ranks = shipped_ranks(name)
+        reach = _reach(ranks)
         words: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
             for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
@@ -57,7 +67,7 @@ def fit_pieces(docs: DataFrame, vocabulary: str, fit_rows: int = 10_000, longest
         for lang, counter in words.items():
             found: Counter = Counter()
             for word, times in counter.items():
-                for _, _, rank in _pieces(b" " + word.encode(), ranks, longest):
+                for _, _, rank in _pieces(b" " + word.encode(), ranks, reach):
                     found[rank] += times
             yield pa.RecordBatch.from_pydict({"lang": [lang] * len(found), "piece": list(found), "n": list(found.values())})
 
@@ -76,33 +86,42 @@ def fit_pieces(docs: DataFrame, vocabulary: str, fit_rows: int = 10_000, longest
 class WordScores(dict):
     """Log probability of words in each language, computed for many new words at once."""
 
-    def __init__(self, ranks: dict[bytes, int], probabilities: np.ndarray, longest: int = 12, limit: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], probabilities: np.ndarray, limit: int = 500_000):
         super().__init__()
-        self.ranks, self.longest, self.limit = ranks, longest, limit
+        self.ranks, self.reach, self.limit = ranks, _reach(ranks), limit
         # A piece that no learned text had is as rare as the rarest ones.
-        self.probabilities = np.vstack([probabilities, probabilities.min(axis=0)])
+        self.logs = np.log(np.vstack([probabilities, probabilities.min(axis=0)]))
 
     def add(self, words: list[str]) -> None:
         """The forward algorithm, position by position for all words: sums over all segmentations."""
-        parts, owner = [], []
-        for i, word in enumerate(words):
-            text = b" " + word.encode()
-            parts += [text[k : k + _PART] for k in range(0, len(text), _PART)]
-            owner += [i] * (len(parts) - len(owner))
-        edges = np.array([
-            (end, n, start, rank) for n, part in enumerate(parts) for start, end, rank in _pieces(part, self.ranks, self.longest)
-        ]).reshape(-1, 4)
+        texts = [b" " + word.encode() for word in words]
+        sizes = np.array([len(text) + 1 for text in texts])
+        if len(words) > 1 and sizes.sum() > _MOST_BYTES:
+            self.add(words[: len(words) // 2])
+            self.add(words[len(words) // 2 :])
+            return
+        last = np.cumsum(sizes) - 1
+        first = last - sizes + 1
+        edges = np.fromiter((
+            (end, at + start, at + end, rank)
+            for at, text in zip(first.tolist(), texts) for start, end, rank in _pieces(text, self.ranks, self.reach)
+        ), np.dtype((np.int64, 4)))
         edges = edges[np.argsort(edges[:, 0], kind="stable")]
-        most = len(self.probabilities) - 1
-        forward = np.zeros((_PART + 1, len(parts), self.probabilities.shape[1]))
-        forward[0] = 1
-        ends = np.searchsorted(edges[:, 0], np.arange(_PART + 2))
-        for end in range(1, _PART + 1):
-            _, part, start, rank = edges[ends[end] : ends[end + 1]].T
-            np.add.at(forward[end], part, forward[start, part] * self.probabilities[np.minimum(rank, most)])
-        totals = np.log(np.maximum(forward[[len(p) for p in parts], np.arange(len(parts))], 1e-300))
-        scores = np.zeros((len(words), totals.shape[1]))
-        np.add.at(scores, np.array(owner, np.int64), totals)
+        # Logarithms, as the probability of a long word is too small for a float.
+        forward = np.full((sizes.sum(), self.logs.shape[1]), -1e300)
+        forward[first] = 0
+        bounds = np.searchsorted(edges[:, 0], np.arange(1, sizes.max() + 1))
+        for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            if low == high:
+                continue
+            _, start, end, rank = edges[low:high].T
+            values = forward[start] + self.logs[np.minimum(rank, len(self.logs) - 1)]
+            groups = np.flatnonzero(np.diff(end, prepend=-1))
+            top = np.maximum.reduceat(values, groups)
+            values -= np.repeat(top, np.diff(groups, append=len(end)), axis=0)
+            forward[end[groups]] = top + np.log(np.add.reduceat(np.exp(values), groups))
+        scores = forward[last]
+        scores[scores < -1e299] = 0  # words that no pieces make up tell nothing
         self.update(zip(words, scores))
 
     def totals(self, texts: Iterable[Counter], count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +129,7 @@ class WordScores(dict):
 
         Adds up a portion of words at a time, so the texts can have more words than the table may hold.
         """
-        totals, worded = np.zeros((count, self.probabilities.shape[1])), np.zeros(count, bool)
+        totals, worded = np.zeros((count, self.logs.shape[1])), np.zeros(count, bool)
         most = max(1, min(_PORTION, self.limit))
         portion, size = [], 0
 

@@ -83,6 +83,16 @@ def test_word_probability_sums_over_all_segmentations():
     assert np.allclose(np.exp(scores["ab"]), p[5] + p[0] * p[4] + p[3] * p[2] + p[0] * p[1] * p[2])
 
 
+def test_long_words_and_pieces_count_whole():
+    chances = np.array([[0.1, 0.2], [0.4, 0.3], [0.5, 0.5]])
+    scores = language.WordScores({b" ": 0, b"a": 1, b"a" * 20: 2}, chances)
+    scores.add(["a" * 90, "a"])
+    sums = [chances[0]]
+    for n in range(1, 91):
+        sums.append(sums[n - 1] * chances[1] + (sums[n - 20] * chances[2] if n >= 20 else 0))
+    assert np.allclose(scores["a" * 90], np.log(sums[90])) and np.allclose(scores["a"], np.log(sums[1]))
+
+
 def test_language_is_learned_from_labelled_texts(spark):
     # Made-up sentences in two languages.
     english, german = "the house and the garden were there with this", "das haus und der garten waren nicht auf dieser"
