@@ -22,21 +22,18 @@ DECIMAL_PATTERN = "^" + _WS + "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+
 #: Signed base-10 integer surrounded by whitespace.
 INTEGER_PATTERN = "^" + _WS + "[+-]?[0-9]+" + _WS + "\\z"
 
-#: No product costs this much: such a number is junk, and would overflow exact sums.
-PRICE_LIMIT = 1e15
-
 
 def parse_price(col: Column) -> Column:
-    """A DOUBLE, or NULL for anything that is not a plain number; see :func:`plausible_price`."""
+    """A DOUBLE, or NULL for anything that is not a plain number; see :func:`finite_price`."""
     return F.when(col.rlike(DECIMAL_PATTERN), F.trim(col, F.lit(" \t\n\x0b\f\r")).try_cast("double"))
 
 
-def plausible_price(price: Column) -> Column:
-    """NULL for prices beyond the limit, infinite ones included.
+def finite_price(price: Column) -> Column:
+    """NULL for a number too large for a DOUBLE, which the cast reads as infinite.
 
     Apply it to a finished column: it names its input twice, and would parse an expression twice.
     """
-    return F.when(F.abs(price) < PRICE_LIMIT, price)
+    return F.when(F.abs(price) < float("inf"), price)
 
 
 def parse_count(col: Column) -> Column:
@@ -59,6 +56,6 @@ def parse_decimal_text(col: Column, precision: int = 28, scale: int = 6) -> Colu
 def truncated_revenue(price: Column, sales: Column) -> Column:
     """``trunc(price) * sales`` as an exact BIGINT; NULL when either input is NULL.
 
-    The cast truncates toward zero.  A product beyond BIGINT is NULL.
+    The cast truncates toward zero.  A price or product beyond BIGINT is NULL.
     """
-    return F.try_multiply(price.cast("bigint"), sales)
+    return F.try_multiply(price.try_cast("bigint"), sales)

@@ -15,7 +15,9 @@ that ``regexp_extract_all`` finds every token in a single JVM-side pass: at
 each trie node the alternatives start with distinct characters, so at most
 one can continue, and a greedy optional group at every word end backs off to
 the deepest complete word.  That is exactly "longest lexicon word first".
-Matching costs O(title length x longest word), independent of lexicon size.
+Many alternatives are split into halves, each behind a test of the next
+character's range, so finding the one that fits takes a number of tests that
+grows with the logarithm of the lexicon.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ LETTERS_TAG = "en"
 DIGITS_TAG = "m"
 OTHER_TAG = "null"
 
+#: More alternatives than this are reached through range tests.
+_PLAIN_ALTERNATIVES = 8
+
 _FALLBACK = "[A-Za-z]+|[0-9]+|[^ \\t\\n\\x0B\\f\\r]"
 
 
@@ -39,12 +44,21 @@ def _escape(ch: str) -> str:
     return ch
 
 
+def _alternatives(node: dict, chars: list[str]) -> str:
+    """Alternatives that begin with ``chars``, which are in order."""
+    if len(chars) <= _PLAIN_ALTERNATIVES:
+        return "|".join(_escape(ch) + _node_pattern(node[ch]) for ch in chars)
+    half = len(chars) // 2
+    return "|".join(
+        f"(?=[\\x{{{ord(part[0]):x}}}-\\x{{{ord(part[-1]):x}}}])(?:{_alternatives(node, part)})" for part in (chars[:half], chars[half:])
+    )
+
+
 def _node_pattern(node: dict) -> str:
     children = sorted(k for k in node if k)
     if not children:
         return ""
-    alts = "|".join(_escape(ch) + _node_pattern(node[ch]) for ch in children)
-    group = "(?:" + alts + ")"
+    group = "(?:" + _alternatives(node, children) + ")"
     return group + "?" if "" in node else group
 
 

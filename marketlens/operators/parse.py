@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.evaluate import evaluated
 from marketlens.functions.fields import field, field_from_right, split_fields, split_levels
-from marketlens.functions.numbers import parse_count, parse_price, plausible_price, truncated_revenue
+from marketlens.functions.numbers import parse_count, parse_price, finite_price, truncated_revenue
 
 GOODS_FIELDS = ("category_path", "title", "address", "price", "comments", "sales")
 
@@ -51,8 +51,8 @@ def _typed(*fields: Column, wanted=GOODS_FIELDS) -> list[Column]:
     return [e.alias(name) for e, name in zip(_typed_exprs(*fields), GOODS_FIELDS) if name in wanted]
 
 
-def _plausible(goods: DataFrame, price: str = "price") -> DataFrame:
-    return goods.withColumn(price, plausible_price(F.col(price))) if price in goods.columns else goods
+def _finite(goods: DataFrame, price: str = "price") -> DataFrame:
+    return goods.withColumn(price, finite_price(F.col(price))) if price in goods.columns else goods
 
 
 def _split(lines: DataFrame, value_col: str, keep_value: bool = False) -> DataFrame:
@@ -84,7 +84,7 @@ def parse_goods_strict(lines: DataFrame, value_col: str = "value", fields=GOODS_
         *_typed(field(f, 0), field(f, 1), field(f, 2), field(f, 3), field(f, 4), field(f, 5), wanted=fields),
         keep=_carry(lines, value_col),
     )
-    return _stop_at_unreadable(_plausible(parsed.where(F.col("_n") == 6).drop("_n")), on_error)
+    return _stop_at_unreadable(_finite(parsed.where(F.col("_n") == 6).drop("_n")), on_error)
 
 
 def parse_goods_lenient(lines: DataFrame, value_col: str = "value", fields=GOODS_FIELDS, on_error: str = "null") -> DataFrame:
@@ -105,7 +105,7 @@ def parse_goods_lenient(lines: DataFrame, value_col: str = "value", fields=GOODS
         ),
         keep=_carry(lines, value_col),
     )
-    return _stop_at_unreadable(_plausible(parsed.where(F.col("_n") >= 6).drop("_n")), on_error)
+    return _stop_at_unreadable(_finite(parsed.where(F.col("_n") >= 6).drop("_n")), on_error)
 
 
 def with_levels(goods: DataFrame, path_col: str = "category_path") -> DataFrame:
@@ -147,7 +147,7 @@ def validate_listings(lines: DataFrame, value_col: str = "value") -> DataFrame:
         *[F.when(six, e).alias(name) for e, name in zip(_typed_exprs(*(field(f, i) for i in range(6))), GOODS_FIELDS)],
         keep=lines.columns,
     )
-    typed = _plausible(typed)
+    typed = _finite(typed)
     reason = (
         F.when(~F.col("_six"), F.lit(REASON_FIELD_COUNT))
         .when(F.col("_depth") != 3, F.lit(REASON_CATEGORY_DEPTH))
@@ -176,7 +176,7 @@ def rejected_goods(lines: DataFrame, mode: str = "strict", value_col: str = "val
         parse_count(field_from_right(f, 1)).alias("_sales"),
         keep=lines.columns,
     )
-    split = _plausible(split, "_price")
+    split = _finite(split, "_price")
     reason = (
         F.when(F.col("_n") < 6, F.lit(REASON_FIELD_COUNT))
         .when(F.col("_price").isNull(), F.lit(REASON_BAD_PRICE))

@@ -22,7 +22,7 @@ def with_province(goods: DataFrame, address_col: str = "address") -> DataFrame:
 
 def revenue_by(goods: DataFrame, *keys: str) -> DataFrame:
     """Exact BIGINT sum of ``revenue`` per key."""
-    return goods.groupBy(*keys).agg(F.sum("revenue").alias("revenue"))
+    return goods.groupBy(*keys).agg(F.try_sum("revenue").alias("revenue"))
 
 
 def revenue_by_category(goods: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def revenue_share(revenue: DataFrame) -> DataFrame:
     The total is a scalar subquery: Spark computes it as a separate one-row
     aggregate and inlines the value, with no all-rows window or cross join.
     """
-    total = revenue.agg(F.sum("revenue")).scalar()
+    total = revenue.agg(F.try_sum("revenue")).scalar()
     return revenue.withColumn(
         "share", F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
     )
@@ -72,7 +72,7 @@ def revenue_rollup(goods: DataFrame) -> DataFrame:
     one scan and one shuffle; ``grouping_id`` tells the levels apart.
     """
     out = goods.rollup("l1", "l2", "l3").agg(
-        F.sum("revenue").alias("revenue"), F.grouping_id().alias("_gid")
+        F.try_sum("revenue").alias("revenue"), F.grouping_id().alias("_gid")
     )
     depth = F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2).when(F.col("_gid") == 3, 1).otherwise(0)
     return out.select(depth.cast("int").alias("depth"), "l1", "l2", "l3", "revenue")

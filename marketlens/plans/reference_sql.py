@@ -74,11 +74,11 @@ strict_parts AS (
 ),
 g3 AS (
   SELECT *, parts[1] AS l1, parts[2] AS l2, parts[3] AS l3,
-         CAST(trunc(price) AS BIGINT) * sales AS revenue, {_province('address')} AS province
+         TRY_CAST(TRY_CAST(trunc(price) AS BIGINT)::HUGEINT * sales AS BIGINT) AS revenue, {_province('address')} AS province
   FROM strict_parts WHERE len(parts) = 3
 ),
 lrev AS (
-  SELECT *, CAST(trunc(price) AS BIGINT) * sales AS revenue, {_province('address')} AS province FROM lenient
+  SELECT *, TRY_CAST(TRY_CAST(trunc(price) AS BIGINT)::HUGEINT * sales AS BIGINT) AS revenue, {_province('address')} AS province FROM lenient
 )"""
 
 
@@ -234,7 +234,7 @@ FROM g3 WHERE revenue IS NOT NULL GROUP BY ALL"""
 )
 
 PROVINCE_PRICE_SUM_SQL = _with(
-    """SELECT province, CAST(sum(coalesce(CAST(price AS DECIMAL(28, 6)), 0)) AS DECIMAL(28, 6)) AS price_sum
+    """SELECT province, CAST(sum(coalesce(TRY_CAST(price AS DECIMAL(28, 6)), 0)) AS DECIMAL(28, 6)) AS price_sum
 FROM lrev WHERE address <> '空' GROUP BY province"""
 )
 
@@ -299,7 +299,7 @@ PROVINCE_PRICE_TOTAL_JOB_SQL = _with(
   END AS value
 FROM province_kv k FULL JOIN batch b ON b.province = k.key""",
     """,
-batch AS (SELECT province, CAST(sum(coalesce(CAST(price AS DECIMAL(28, 6)), 0)) AS DECIMAL(28, 6)) AS total
+batch AS (SELECT province, CAST(sum(coalesce(TRY_CAST(price AS DECIMAL(28, 6)), 0)) AS DECIMAL(28, 6)) AS total
           FROM lrev WHERE address <> '空' GROUP BY province)""",
 )
 
@@ -349,7 +349,7 @@ PROVINCE_TOTAL_DAILY_REPLAY_SQL = _with(
   CAST(coalesce(b.base, 0) + sum(total) OVER (PARTITION BY province ORDER BY day) AS DECIMAL(28, 6)) AS total
 FROM daily LEFT JOIN (SELECT key, {_STORED_TOTAL} AS base FROM province_kv) b ON b.key = daily.province""",
     f""",
-daily AS (SELECT {_DAY} AS day, province, sum(coalesce(CAST(price AS DECIMAL(28, 6)), 0)) AS total
+daily AS (SELECT {_DAY} AS day, province, sum(coalesce(TRY_CAST(price AS DECIMAL(28, 6)), 0)) AS total
           FROM lrev WHERE address <> '空' GROUP BY ALL)""",
 )
 

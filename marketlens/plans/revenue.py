@@ -120,7 +120,7 @@ def revenue_by_level2_category(spark: SparkSession, tables_dir: str) -> DataFram
 def revenue_by_level3_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, units sold and lines per full three-level path."""
     return strict_revenue(spark, tables_dir).groupBy("l1", "l2", "l3").agg(
-        F.sum("revenue").alias("revenue"), F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("lines")
+        F.try_sum("revenue").alias("revenue"), F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("lines")
     )
 
 
@@ -133,7 +133,7 @@ def daily_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and lines per crawl day and level-1 category."""
     goods = strict_revenue(spark, tables_dir).withColumn("day", rev.crawl_day("file_name"))
     return goods.groupBy("day", F.col("l1").alias("label")).agg(
-        F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines")
+        F.try_sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines")
     )
 
 
@@ -151,7 +151,7 @@ def sampled_province_revenue(spark: SparkSession, tables_dir: str, fraction: flo
     """
     sampled = listing_lines(spark, tables_dir).select("value").sample(False, fraction, seed)
     goods = line_revenue(with_province(parse_goods_lenient(sampled)))
-    return goods.groupBy("province").agg((F.sum("revenue") / F.lit(fraction)).alias("revenue_estimate"))
+    return goods.groupBy("province").agg((F.try_sum("revenue") / F.lit(fraction)).alias("revenue_estimate"))
 
 
 def province_detail_find(spark: SparkSession, tables_dir: str, province: str = "吉林省") -> DataFrame:
@@ -173,7 +173,7 @@ def province_revenue_reconciliation(spark: SparkSession, tables_dir: str) -> Dat
         F.size(split_levels(F.col("category_path"))) != 3, "category_depth").otherwise("reported")
     parts = ("extra_fields", "category_depth", "reported")
     of_part = [F.coalesce(F.sum(F.when(F.col("part") == p, F.col("revenue"))), F.lit(0)).alias(p) for p in parts]
-    return goods.withColumn("part", part).groupBy("province").agg(F.sum("revenue").alias("total_revenue"), *of_part)
+    return goods.withColumn("part", part).groupBy("province").agg(F.try_sum("revenue").alias("total_revenue"), *of_part)
 
 
 def run_document_push(spark: SparkSession, lines: DataFrame, stored: DataFrame, target: str) -> None:

@@ -10,8 +10,9 @@ import brute
 from marketlens.functions.bands import band_index, band_labels
 from marketlens.functions.fields import split_levels
 from marketlens.operators import words
-from marketlens.operators.parse import parse_goods_lenient, parse_goods_strict, rejected_goods, validate_listings
-from marketlens.operators.revenue import with_province
+from marketlens.operators.parse import line_revenue, parse_goods_lenient, parse_goods_strict, rejected_goods, validate_listings
+from marketlens.operators.pricing import price_sum_by_province
+from marketlens.operators.revenue import revenue_by, with_province
 from marketlens.sources.text import decode_bytes
 
 # Made-up line pieces mixing separators, junk numbers, spaces, CR and full-width characters.
@@ -105,3 +106,23 @@ def test_gbk_decoding_keeps_user_defined_pairs(spark):
     cases = {b"\xa5\x97x": "\ue69cx", b"\xfe\xfe": "\ue4c5", b"a\xb5\xff1": "a\ufffd1", b"\xff\x80a": "\ufffd\ufffda", b"\xb5": "\ufffd", b"\xaa\x7f": "\ufffd\x7f"}
     df = spark.createDataFrame([(bytearray(b),) for b in cases], "raw binary")
     assert [r.v for r in df.select(decode_bytes(F.col("raw")).alias("v")).collect()] == list(cases.values())
+
+
+def test_many_first_characters_still_match_the_longest_word(spark):
+    lexicon = {chr(0x4E00 + i) + tail: "n" for i in range(60) for tail in ("", "机", "机壳")} | {"🙂a": "n", "-+": "n", "]x": "n"}
+    titles = ["".join(chr(0x4E00 + i) + t for i in range(0, 70, 7) for t in ("机壳", "机", "x", "")), "🙂a🙂b-+-]x]", "机壳"]
+    df = spark.createDataFrame(list(enumerate(titles)), "id int, title string")
+    terms = words.segment_titles(df, spark.createDataFrame(list(lexicon.items()), "word string, pos string")).collect()
+    for i, title in enumerate(titles):
+        assert [(r.word, r.pos) for r in sorted(terms, key=lambda r: r.position) if r.id == i] == brute.segment(title, lexicon)
+
+
+def test_huge_prices_are_numbers_and_stop_no_report(spark):
+    df = _frame(spark, [f"a--b--c,t,江苏省,{p},1,2" for p in ("1e15", "1e18", "9e18", "1e30", "1e300", "1e999", "5")])
+    assert [r.price for r in parse_goods_strict(df).orderBy("line_no").collect()] == [1e15, 1e18, 9e18, 1e30, 1e300, None, 5.0]
+    assert [r.line_no for r in rejected_goods(df, "lenient").collect()] == [5]
+    goods = with_province(parse_goods_strict(df))
+    assert revenue_by(line_revenue(goods), "province").first().revenue == 2 * 10**15 + 2 * 10**18 + 10
+    assert int(price_sum_by_province(goods).first().price_sum) == 10**15 + 10**18 + 9 * 10**18 + 5
+    again = line_revenue(goods.union(goods).union(goods))
+    assert revenue_by(again.union(again), "province").first().revenue is None  # more than a BIGINT holds
