@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame, functions as F
 from marketlens.functions.evaluate import evaluated
 from marketlens.llm.common import WORD, text_hash
 
-#: What the rules may test: shares that do not grow with the length of a text.
+#: What the rules may test: shares that do not grow with the length of a text; null where there is nothing to share.
 SHARES = {
-    "symbols_per_word": lambda: F.col("n_symbols") / F.col("n_words"),
-    "capitals_per_char": lambda: F.col("n_capitals") / F.col("word_chars"),
-    "repeated_word_share": lambda: F.col("n_repeat_words") / F.col("n_words"),
-    "repeated_line_share": lambda: F.col("n_dup_lines") / F.col("n_lines"),
-    "chars_per_word": lambda: F.col("word_chars") / F.col("n_words"),
+    "symbols_per_word": lambda: F.try_divide("n_symbols", "n_words"),
+    "capitals_per_char": lambda: F.try_divide("n_capitals", "word_chars"),
+    "repeated_word_share": lambda: F.try_divide("n_repeat_words", "n_words"),
+    "repeated_line_share": lambda: F.try_divide("n_dup_lines", "n_lines"),
+    "chars_per_word": lambda: F.try_divide("word_chars", "n_words"),
 }
 
 
