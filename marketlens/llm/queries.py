@@ -9,7 +9,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketlens.llm import bpe, digest_index, language, main_text, mixing, quality_rules, simhash, token_counts, url_reputation, warc
+from marketlens.llm import (
+    bpe, digest_index, divergence, language, main_text, mixing, quality_rules, resampling, sharding, simhash, token_counts, url_reputation, warc,
+)
 from marketlens.llm.common import staged
 from marketlens.session import run_dir
 from marketlens.sources.tables import read_table
@@ -91,3 +93,21 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the word use of each source differs from the other sources and from its language."""
+    return divergence.audit_sources(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth that is drawn by it."""
+    docs, target = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return resampling.resample(docs, target, longest=1).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document in 16 shards of nearly equal bytes."""
+    placed = sharding.shard_slots(read_table(spark, tables_dir, "documents"))
+    nothing = F.lit(None).cast("int").alias("grown_shard")  # cuts move when a shard is added
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", nothing)
