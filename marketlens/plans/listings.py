@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.fields import field_from_right, split_fields
 from marketlens.functions.regions import province_of
 from marketlens.operators import audit
+from marketlens.operators.history import unbroken_periods
 from marketlens.operators.parse import GOODS_FIELDS, parse_goods_strict, rejected_goods, validate_listings
 from marketlens.operators.revenue import crawl_day
 from marketlens.plans._common import lenient_goods, listing_lines, strict_goods, strict_levels
@@ -132,3 +133,10 @@ def run_listing_snapshot(spark: SparkSession, lines: DataFrame, target: str) ->
 def listing_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The snapshot of all listings crawled so far."""
     return run_listing_snapshot(spark, listing_lines(spark, tables_dir), run_dir(spark, "listing_snapshot"))
+
+
+def listing_sale_periods(spark: SparkSession, tables_dir: str, most_days_apart: int = 7) -> DataFrame:
+    """The unbroken periods in which each listing was seen."""
+    key = ("category_path", "title", "address")
+    seen = strict_goods(spark, tables_dir, key).withColumn("day", crawl_day("file_name"))
+    return unbroken_periods(seen, *key, most_days_apart=most_days_apart)

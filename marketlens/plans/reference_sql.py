@@ -449,6 +449,70 @@ LEFT JOIN (SELECT word AS w, list(number ORDER BY id)[1] AS base FROM hot_word_s
     SEGMENTED_CTES,
 )
 
+_EDGES_UNTIL_OCTOBER = tuple(100 if edge == 101 else edge for edge in DEFAULT_EDGES)
+
+DATED_PRICE_BAND_JOB_SQL = _with(f"""
+SELECT valid_from, CAST(i AS INTEGER) AS band_index, edges[i + 1] || '-' || edges[i + 2] AS band, CAST(sum(sales) AS BIGINT) AS sales
+FROM (SELECT *, {_DAY} AS day FROM strict WHERE price IS NOT NULL AND sales IS NOT NULL) s
+JOIN edges e ON s.day >= e.valid_from AND s.day < e.valid_to, range(23) r(i)
+WHERE price >= edges[i + 1] AND price < edges[i + 2] GROUP BY ALL""", f""",
+edges AS (
+  SELECT DATE '2026-09-01' AS valid_from, DATE '2026-10-16' AS valid_to, {list(_EDGES_UNTIL_OCTOBER)} AS edges
+  UNION ALL SELECT DATE '2026-10-16', DATE '9999-12-31', {list(DEFAULT_EDGES)}
+)""")
+
+CATEGORY_TREE_REVENUE_JOB_SQL = _with("""
+SELECT array_to_string(parts[1:i], '--') AS node, CASE WHEN i > 1 THEN array_to_string(parts[1:i - 1], '--') END AS parent,
+  CAST(i AS INTEGER) AS depth, CAST(sum(CASE WHEN i = len(parts) THEN revenue ELSE 0 END) AS BIGINT) AS own_revenue,
+  CAST(sum(revenue) AS BIGINT) AS total_revenue
+FROM (SELECT parts, revenue, unnest(range(1, len(parts) + 1)) AS i FROM (
+  SELECT parts, TRY_CAST(trunc(price) AS BIGINT) * sales AS revenue FROM strict_parts WHERE price IS NOT NULL AND sales IS NOT NULL))
+GROUP BY ALL""")
+
+LISTING_SALE_PERIODS_SQL = _with(f"""
+SELECT category_path, title, address, min(day) AS first_day, max(day) AS last_day, count(*) AS days
+FROM (SELECT *, sum(CASE WHEN day - earlier <= 7 THEN 0 ELSE 1 END) OVER (PARTITION BY category_path, title, address ORDER BY day) AS period
+  FROM (SELECT *, lag(day) OVER (PARTITION BY category_path, title, address ORDER BY day) AS earlier
+    FROM (SELECT DISTINCT category_path, title, address, {_DAY} AS day FROM strict)))
+GROUP BY category_path, title, address, period""")
+
+MISPRICED_LISTING_LINES_SQL = _with("""
+SELECT file_name, line_no, category_path, title, price, sales, usual_price
+FROM (SELECT * FROM g3 WHERE price IS NOT NULL) JOIN (
+  SELECT category_path, quantile_disc(price, 0.5) AS usual_price FROM g3 WHERE price IS NOT NULL GROUP BY category_path) USING (category_path)
+WHERE usual_price > 0 AND (price > 16 * usual_price OR price < usual_price / 16)""")
+
+SILENT_LISTING_STREAM_JOB_SQL = _with("""
+SELECT category_path, title, address, loaded_at AS last_seen
+FROM (SELECT *, lead(loaded_at) OVER (PARTITION BY category_path, title, address ORDER BY loaded_at) AS next_seen
+  FROM (SELECT DISTINCT category_path, title, address, loaded_at FROM strict))
+WHERE coalesce(next_seen, (SELECT max(loaded_at) FROM listing_lines)) - loaded_at > INTERVAL 336 HOURS""")
+
+NEW_WORD_DISCOVERY_JOB_SQL = _with("""
+SELECT s AS word, number, cohesion, least(before, after) AS freedom
+FROM (
+  SELECT c.s, c.number, min(c.number * (SELECT count(*) FROM chars) / (a.number::DOUBLE * b.number)) AS cohesion
+  FROM counts c, range(1, 4) r(k), counts a, counts b
+  WHERE length(c.s) BETWEEN 2 AND 4 AND c.number >= 5 AND k < length(c.s) AND a.s = c.s[1:k] AND b.s = c.s[k + 1:]
+    AND c.s NOT IN (SELECT word FROM lexicon)
+  GROUP BY c.s, c.number HAVING cohesion >= 50) found
+JOIN (SELECT s, sum(-m / n * ln(m / n)) AS before FROM (
+  SELECT s, count(*)::DOUBLE AS m, sum(count(*)) OVER (PARTITION BY s) AS n FROM texts GROUP BY s, coalesce(ahead, id)) GROUP BY s) USING (s)
+JOIN (SELECT s, sum(-m / n * ln(m / n)) AS after FROM (
+  SELECT s, count(*)::DOUBLE AS m, sum(count(*)) OVER (PARTITION BY s) AS n FROM texts GROUP BY s, coalesce(behind, id)) GROUP BY s) USING (s)
+WHERE least(before, after) >= 1""", """,
+runs AS MATERIALIZED (
+  SELECT row_number() OVER () AS run_id, run
+  FROM (SELECT unnest(regexp_extract_all(title, '[\\x{4E00}-\\x{9FFF}]+')) AS run FROM (SELECT DISTINCT title FROM strict))
+),
+chars AS MATERIALIZED (SELECT run_id, run, unnest(range(1, length(run) + 1)) AS i FROM runs),
+texts AS MATERIALIZED (
+  SELECT run[i:i + k - 1] AS s, run_id || ' ' || i AS id, CASE WHEN i > 1 THEN run[i - 1:i - 1] END AS ahead,
+    CASE WHEN i + k <= length(run) THEN run[i + k:i + k] END AS behind
+  FROM chars, range(1, 5) r(k) WHERE i + k - 1 <= length(run)
+),
+counts AS MATERIALIZED (SELECT s, count(*) AS number FROM texts GROUP BY s)""")
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "goods_strict_parse": GOODS_STRICT_PARSE_SQL,
@@ -497,6 +561,12 @@ REFERENCE_SQL = {
     "hot_word_heavy_hitters": HOT_WORD_HEAVY_HITTERS_SQL,
     "title_tfidf_keywords": TITLE_TFIDF_KEYWORDS_SQL,
     "hot_word_daily_replay": HOT_WORD_DAILY_REPLAY_SQL,
+    "dated_price_band_job": DATED_PRICE_BAND_JOB_SQL,
+    "category_tree_revenue_job": CATEGORY_TREE_REVENUE_JOB_SQL,
+    "listing_sale_periods": LISTING_SALE_PERIODS_SQL,
+    "mispriced_listing_lines": MISPRICED_LISTING_LINES_SQL,
+    "silent_listing_stream_job": SILENT_LISTING_STREAM_JOB_SQL,
+    "new_word_discovery_job": NEW_WORD_DISCOVERY_JOB_SQL,
 }
 
 #: Streaming jobs whose final state equals a batch job's result.

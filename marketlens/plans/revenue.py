@@ -12,9 +12,12 @@ from marketlens.operators import documents as docs_ops
 from marketlens.operators import revenue as rev
 from marketlens.operators.parse import line_revenue, parse_goods_lenient, parse_goods_strict, with_levels
 from marketlens.operators.revenue import with_province
+from marketlens.operators.sampling import priority_sample
+from marketlens.operators.trees import path_nodes, tree_totals
 from marketlens.plans._common import REVENUE_FIELDS, lenient_revenue, listing_lines, strict_revenue
 from marketlens.session import run_dir
 from marketlens.sinks.documents import read_documents, write_documents
+from marketlens.sinks.intermediate import written
 from marketlens.sources.documents import find_documents
 from marketlens.sources.tables import read_table
 
@@ -156,8 +159,8 @@ def sampled_province_revenue(spark: SparkSession, tables_dir: str, fraction: flo
 
 def province_detail_find(spark: SparkSession, tables_dir: str, province: str = "吉林省") -> DataFrame:
     """Detail items of every stored document of one province."""
-    stored = read_table(spark, tables_dir, "province_docs")
-    found = find_documents(stored, F.col("province") == province, ["province", "detail"])
+    docs = read_table(spark, tables_dir, "province_docs")
+    found = find_documents(docs, F.col("province") == province, ["province", "detail"])
     return docs_ops.flatten_details(found, keep_empty=False)
 
 
@@ -221,3 +224,18 @@ def push_nested_array(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = run_dir(spark, "nested_docs")
     write_documents(pushed.drop("_reported", "_best"), target, value_as_text=None)
     return read_documents(spark, target, stored.schema)
+
+
+def category_tree_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue of every category of any depth, alone and with all categories below it."""
+    goods = line_revenue(parse_goods_strict(listing_lines(spark, tables_dir), fields=("category_path", "price", "sales")))
+    paths = goods.groupBy("category_path").agg(F.try_sum("revenue").alias("own_revenue"))
+    nodes = written(path_nodes(paths, value="own_revenue"), "category_nodes")
+    totals = tree_totals(nodes, value="own_revenue", total="total_revenue")
+    return nodes.join(totals, "node").select("node", "parent", "depth", "own_revenue", "total_revenue")
+
+
+def weighted_sample_revenue(spark: SparkSession, tables_dir: str, percent: int = 1) -> DataFrame:
+    """Revenue per province estimated from a sample that favours lines with high revenue."""
+    drawn = priority_sample(lenient_revenue(spark, tables_dir).select("province", "revenue"), "revenue", percent)
+    return drawn.groupBy("province").agg(F.sum("estimate").alias("revenue_estimate"), F.count("*").alias("lines"))

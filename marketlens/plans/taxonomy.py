@@ -7,11 +7,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.fields import split_levels
 from marketlens.operators import catalog as cat
 from marketlens.operators import taxonomy as tx
-from marketlens.plans._common import strict_levels
+from marketlens.operators.spelling import close_names
+from marketlens.plans._common import strict_goods, strict_levels
 from marketlens.session import run_dir
 from marketlens.sinks import state
+from marketlens.sinks.intermediate import written
 from marketlens.sources.tables import read_table
 from marketlens.sources.text import decode_bytes, recover_mixed_lines
 
@@ -247,3 +250,43 @@ def person_label_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = run_dir(spark, "person_label")
     run_person_labels(read_table(spark, tables_dir, "person_lines"), target)
     return spark.read.parquet(target)
+
+
+def level_names(paths: DataFrame) -> DataFrame:
+    """``(level, name, lines)``: the names on each level of ``(l1, l2, l3)`` paths, with the lines that have them."""
+    counted = paths.groupBy("l1", "l2", "l3").count()
+    names = F.array(*(F.struct(F.lit(i).alias("level"), F.col(f"l{i}").alias("name")) for i in (1, 2, 3)))
+    return counted.select("count", F.inline(names)).groupBy("level", "name").agg(F.sum("count").alias("lines"))
+
+
+def run_misspelt_categories(spark: SparkSession, paths: DataFrame, listed: DataFrame, stores: tuple[DataFrame, DataFrame, DataFrame],
+                            target: str) -> DataFrame:
+    """Report names that look like misspelt stored ones, and load only the other new names.
+
+    ``paths`` are those of the category files, which fill the dimensions, ``listed`` those of goods lines; both have
+    ``l1``, ``l2`` and ``l3``.  ``target/suspects`` holds the report until someone decides.  Paths with a reported name are
+    kept out of the load of ``target/second`` and ``target/third``, copies of the stored levels.
+    """
+    labels, seconds, thirds = stores
+    known = labels.select(F.lit(1).alias("level"), F.col("label").alias("name")).union(seconds.select(F.lit(2), "name")).union(thirds.select(F.lit(3), "name"))
+    names = level_names(paths.select("l1", "l2", "l3").union(listed.select("l1", "l2", "l3"))).join(known, ["level", "name"], "left_anti")
+    names = written(names, "new_category_names")
+    close_names(names, known, "level").join(names, ["level", "name"]).select("level", "name", "stored_name", "distance", "lines").write.parquet(
+        f"{target}/suspects"
+    )
+    suspects = spark.read.parquet(f"{target}/suspects")
+    sure = paths
+    for i in (1, 2, 3):
+        sure = sure.join(suspects.where(F.col("level") == i).select(F.col("name").alias(f"l{i}")), f"l{i}", "left_anti")
+    seconds.write.parquet(f"{target}/second")
+    thirds.write.parquet(f"{target}/third")
+    run_category_hierarchy(spark, written(sure, "sure_paths"), labels, f"{target}/second", f"{target}/third", f"{target}/_staging")
+    return suspects
+
+
+def misspelt_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category names of goods and category files that look like misspellings of stored ones."""
+    levels = F.col("_levels")
+    goods = strict_goods(spark, tables_dir, ("category_path",)).select(split_levels(F.col("category_path")).alias("_levels")).where(F.size(levels) >= 3)
+    listed = goods.select(*(F.get(levels, i - 1).alias(f"l{i}") for i in (1, 2, 3)))
+    return run_misspelt_categories(spark, _stored_paths(spark, tables_dir), listed, _stores(spark, tables_dir), run_dir(spark, "misspelt_categories"))

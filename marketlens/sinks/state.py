@@ -10,7 +10,8 @@ deleted: an attempt that died before its log record leaves a folder that no
 reader looks at.
 
 Append tables (``append_batch``) use the same log: every batch adds one
-folder, and the table is the union of the logged folders.
+folder, and the table is the union of the logged folders.  A batch may be laid
+out by columns such as the day, so that readers who filter by these skip the rest.
 
 Everything is written with Spark to the shared folder, so the state survives
 the loss of any executor or of the driver.
@@ -25,6 +26,7 @@ from typing import NamedTuple
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _LOG = "_batches"
 _LOG_SCHEMA = "batch_id string, version bigint, path string"
@@ -65,6 +67,10 @@ def _fresh_folder(root: str, version: int) -> str:
     return f"{root}/version-{version:08d}-{uuid.uuid4().hex[:12]}"
 
 
+#: Partition column of append tables: the folder that a batch was written to.
+_BATCH = "_batch"
+
+
 def latest_version(spark: SparkSession, root: str) -> int | None:
     return _position(spark, root).version
 
@@ -128,26 +134,35 @@ def apply_batch(spark: SparkSession, root: str, batch_id: str,
     return _commit(spark, root, batch_id, update(spark.read.parquet(position.path)), position.version)
 
 
-def append_batch(spark: SparkSession, root: str, batch_id: str, rows: DataFrame) -> bool:
+def append_batch(spark: SparkSession, root: str, batch_id: str, rows: DataFrame, *partition_by: str) -> bool:
     """Add ``rows`` to the append table at ``root`` once per ``batch_id``; False if already added.
 
-    Batches are read back together, so every batch has the same flat layout
-    (no partition folders, which an empty batch would lack).
+    Every batch must have the same columns and be laid out by the same ``partition_by``.
     """
     position = _position(spark, root, batch_id)
     if position.applied:
         return False
-    _commit(spark, root, batch_id, rows, position.version)
+    version = (position.version or 0) + 1
+    path = f"{root}/{_BATCH}={version:08d}-{uuid.uuid4().hex[:12]}"
+    rows.write.partitionBy(*partition_by).parquet(path)
+    _record(spark, root, batch_id, version, path)
     return True
 
 
-def read_appended(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """The union of every committed batch of an append table (None if empty)."""
-    paths = [r["path"] for r in applied_batches(spark, root).select("path").collect()]
-    if not paths:
+def read_appended(spark: SparkSession, root: str, schema=None, batch_id: str | None = None) -> DataFrame | None:
+    """Every committed batch of an append table, or only ``batch_id``; None if nothing was committed.
+
+    Folders are matched with the log in Spark, however many there are.  Give the ``schema`` of tables that are laid out by
+    columns: their batches have no files while they have no rows.
+    """
+    log = _log(spark, root)
+    if log is None:
         return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(*paths)
+    reader = spark.read if schema is None else spark.read.schema(T.StructType([*schema.fields, T.StructField(_BATCH, T.StringType())]))
+    rows = reader.option("basePath", root).parquet(f"{root}/{_BATCH}=*")
+    wanted = log if batch_id is None else log.where(F.col("batch_id") == batch_id)
+    folders = wanted.select(F.substring_index("path", f"/{_BATCH}=", -1).alias(_BATCH))
+    return rows.join(folders, _BATCH, "left_semi").drop(_BATCH)
 
 
 def applied_batches(spark: SparkSession, root: str) -> DataFrame:
