@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from itertools import islice
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -20,27 +21,33 @@ _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _MOST_BYTES = 500_000
 #: So many words of one or more texts are looked up at once.
 _PORTION = 20_000
+#: The bits of a packed piece that hold its rank; a vocabulary has at most a million pieces, of up to 4,095 bytes.
+_RANK = (1 << 20) - 1
 
 
 def _words(text: str) -> Counter:
     return Counter(_WORD.findall(text.lower()))
 
 
-def _reach(ranks: dict[bytes, int]) -> dict[bytes, int]:
-    """The length of the longest piece that begins with each three bytes."""
-    reach: dict[bytes, int] = {}
+def _sizes(ranks: dict[bytes, int]) -> dict[bytes, tuple[int, ...]]:
+    """How long the pieces are that begin with each three bytes, 1 and 2 included."""
+    sizes = defaultdict(set)
     for piece in ranks:
-        if len(piece) > reach.get(piece[:3], 2):
-            reach[piece[:3]] = len(piece)
-    return reach
+        sizes[piece[:3]].add(len(piece))
+    return {start: tuple(sorted(found | {1, 2})) for start, found in sizes.items()}
 
 
-def _pieces(word: bytes, ranks: dict[bytes, int], reach: dict[bytes, int]):
-    """All vocabulary pieces within a word: (start, end, rank)."""
-    for start in range(len(word)):
-        for end in range(start + 1, min(len(word), start + reach.get(word[start : start + 3], 2)) + 1):
-            if (rank := ranks.get(word[start:end])) is not None:
-                yield start, end, rank
+def _pieces(word: bytes, ranks: dict[bytes, int], sizes: dict[bytes, tuple[int, ...]], at: int = 0) -> list[int]:
+    """All vocabulary pieces within a word that begins at ``at``: end, size and rank packed in one number each."""
+    found, rank_of, length = [], ranks.get, len(word)
+    for start in range(length):
+        for size in sizes.get(word[start : start + 3], (1, 2)):
+            end = start + size
+            if end > length:
+                break
+            if (rank := rank_of(word[start:end])) is not None:
+                found.append(at + end << 32 | size << 20 | rank)
+    return found
 
 
 def fit_pieces(docs: DataFrame, vocabulary: str, fit_rows: int = 10_000) -> tuple[list[str], np.ndarray]:
@@ -59,7 +66,7 @@ def fit_pieces(docs: DataFrame, vocabulary: str, fit_rows: int = 10_000) -> tupl
 
     def count(batches):
         ranks = shipped_ranks(name)
-        reach = _reach(ranks)
+        sizes = _sizes(ranks)
         words: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
             for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
@@ -67,8 +74,8 @@ def fit_pieces(docs: DataFrame, vocabulary: str, fit_rows: int = 10_000) -> tupl
         for lang, counter in words.items():
             found: Counter = Counter()
             for word, times in counter.items():
-                for _, _, rank in _pieces(b" " + word.encode(), ranks, reach):
-                    found[rank] += times
+                for piece in _pieces(b" " + word.encode(), ranks, sizes):
+                    found[piece & _RANK] += times
             yield pa.RecordBatch.from_pydict({"lang": [lang] * len(found), "piece": list(found), "n": list(found.values())})
 
     counted = known.where(F.col("_order") <= last).select("lang", "text").mapInArrow(count, "lang string, piece long, n long")
@@ -84,11 +91,16 @@ def fit_pieces(docs: DataFrame, vocabulary: str, fit_rows: int = 10_000) -> tupl
 
 
 class WordScores(dict):
-    """Log probability of words in each language, computed for many new words at once."""
+    """Log probability of words in each language, computed for many new words at once.
+
+    Holds up to ``limit`` words.  Half of them are ``older``: when the other half is full, it takes
+    their place, so words that have not come up since are dropped and common ones stay.
+    """
 
     def __init__(self, ranks: dict[bytes, int], probabilities: np.ndarray, limit: int = 500_000):
         super().__init__()
-        self.ranks, self.reach, self.limit = ranks, _reach(ranks), limit
+        self.ranks, self.piece_sizes, self.limit = ranks, _sizes(ranks), limit
+        self.older: dict[str, np.ndarray] = {}
         # A piece that no learned text had is as rare as the rarest ones.
         self.logs = np.log(np.vstack([probabilities, probabilities.min(axis=0)]))
 
@@ -102,24 +114,25 @@ class WordScores(dict):
             return
         last = np.cumsum(sizes) - 1
         first = last - sizes + 1
-        edges = np.fromiter((
-            (end, at + start, at + end, rank)
-            for at, text in zip(first.tolist(), texts) for start, end, rank in _pieces(text, self.ranks, self.reach)
-        ), np.dtype((np.int64, 4)))
-        edges = edges[np.argsort(edges[:, 0], kind="stable")]
+        packed = np.array([piece for at, text in zip(first.tolist(), texts) for piece in _pieces(text, self.ranks, self.piece_sizes, at)], np.int64)
+        packed.sort()
+        end, rank = packed >> 32, packed & _RANK
+        start = end - (packed >> 20 & 4095)
+        place = end - np.repeat(first, sizes)[end]  # how far into its word a piece ends
+        order = np.argsort(place, kind="stable")
+        place, start, end, rank = place[order], start[order], end[order], rank[order]
         # Logarithms, as the probability of a long word is too small for a float.
         forward = np.full((sizes.sum(), self.logs.shape[1]), -1e300)
         forward[first] = 0
-        bounds = np.searchsorted(edges[:, 0], np.arange(1, sizes.max() + 1))
+        bounds = np.searchsorted(place, np.arange(1, sizes.max() + 1))
         for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             if low == high:
                 continue
-            _, start, end, rank = edges[low:high].T
-            values = forward[start] + self.logs[np.minimum(rank, len(self.logs) - 1)]
-            groups = np.flatnonzero(np.diff(end, prepend=-1))
+            values = forward[start[low:high]] + self.logs[np.minimum(rank[low:high], len(self.logs) - 1)]
+            groups = np.flatnonzero(np.diff(end[low:high], prepend=-1))
             top = np.maximum.reduceat(values, groups)
-            values -= np.repeat(top, np.diff(groups, append=len(end)), axis=0)
-            forward[end[groups]] = top + np.log(np.add.reduceat(np.exp(values), groups))
+            values -= np.repeat(top, np.diff(groups, append=high - low), axis=0)
+            forward[end[low:high][groups]] = top + np.log(np.add.reduceat(np.exp(values), groups))
         scores = forward[last]
         scores[scores < -1e299] = 0  # words that no pieces make up tell nothing
         self.update(zip(words, scores))
@@ -130,16 +143,18 @@ class WordScores(dict):
         Adds up a portion of words at a time, so the texts can have more words than the table may hold.
         """
         totals, worded = np.zeros((count, self.logs.shape[1])), np.zeros(count, bool)
-        most = max(1, min(_PORTION, self.limit))
+        most = max(1, min(_PORTION, self.limit // 2))
         portion, size = [], 0
 
         def add_up():
             every = set().union(*(part for _, part in portion))
-            new = [w for w in every if w not in self]
-            if len(self) + len(new) > self.limit:
+            missing = [w for w in every if w not in self]
+            if len(self) + len(missing) > self.limit // 2:
+                self.older = dict(self)
                 self.clear()
-                new = list(every)
-            if new:
+                missing = list(every)
+            self.update((w, self.older[w]) for w in missing if w in self.older)
+            if new := [w for w in missing if w not in self]:
                 self.add(new)
             for i, part in portion:
                 totals[i] += np.fromiter(part.values(), float) @ np.array([self[w] for w in part])
@@ -158,6 +173,18 @@ class WordScores(dict):
         return totals, worded
 
 
+#: The word table of the model that this worker process used last.
+_tables: dict[str, WordScores] = {}
+
+
+def _word_scores(model: str, vocabulary: str, probabilities: np.ndarray) -> WordScores:
+    """The word table of a model; kept between tasks, which mostly meet the same words."""
+    if model not in _tables:
+        _tables.clear()
+        _tables[model] = WordScores(shipped_ranks(vocabulary), probabilities)
+    return _tables[model]
+
+
 def predict_language(docs: DataFrame, vocabulary: str, langs: list[str], probabilities: np.ndarray, slice_rows: int = 256) -> DataFrame:
     """The most probable language of each whole text.
 
@@ -166,10 +193,10 @@ def predict_language(docs: DataFrame, vocabulary: str, langs: list[str], probabi
     text when no language was learned.  Ties go to the first language in order.
     """
     name = ship_file(docs.sparkSession, vocabulary)
-    model = docs.sparkSession.sparkContext.broadcast(probabilities)
+    model, model_id = docs.sparkSession.sparkContext.broadcast(probabilities), uuid4().hex
 
     def predict(batches):
-        scores = WordScores(shipped_ranks(name), model.value) if langs else None
+        scores = _word_scores(model_id, name, model.value) if langs else None
         for batch in batches:
             for part in (batch.slice(i, slice_rows) for i in range(0, batch.num_rows, slice_rows)):
                 found, sure = ["und"] * part.num_rows, [0.0] * part.num_rows

@@ -201,3 +201,63 @@ def test_url_rules_and_reputation(spark):
     assert got[5] == ("x.org", "", None, "allow")
     assert got[36] == ("new.spam.test", "", None, "block")  # judged by its domain
     assert url_reputation.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_a_small_word_table_gives_the_same_scores():
+    rnd = random.Random(2)
+    words = ["".join(w) for w in itertools.product("abc", repeat=4)]
+    texts = [Counter(rnd.choices(words, k=rnd.randrange(60))) for _ in range(40)]
+    ranks = {b" ": 0, b"a": 1, b"b": 2, b"c": 3, b"ab": 4, b"bca": 5, b" ab": 6}
+    chances = np.random.default_rng(1).random((7, 3))
+    want, worded = language.WordScores(ranks, chances).totals(texts, len(texts))
+    for limit in (1, 10, 100):
+        table = language.WordScores(ranks, chances, limit)
+        got, _ = table.totals(texts, len(texts))
+        assert np.allclose(got, want) and (got[~worded] == 0).all() and len(table) + len(table.older) <= max(2, limit)
+
+
+def judged(row, rules):
+    """Base checks, then the rules, on plain numbers; a share of nothing fails every condition."""
+    share = lambda a, b: row[a] / row[b] if row[b] else None
+    shares = {
+        "symbols_per_word": share("n_symbols", "n_words"), "capitals_per_char": share("n_capitals", "word_chars"),
+        "repeated_word_share": share("n_repeat_words", "n_words"), "repeated_line_share": share("n_dup_lines", "n_lines"),
+        "chars_per_word": share("word_chars", "n_words"),
+    }
+    failed = row["n_words"] < 50 or 100 * row["n_repeat_words"] > 50 * row["n_words"]
+    return not failed and not any(quality_rules._covers(rule, shares) for rule in rules)
+
+
+def test_judging_with_any_rules_equals_plain_python(spark):
+    # Made-up texts: none, empty, blank, and long ones with symbols, capitals and repeated lines.
+    rnd = random.Random(5)
+    texts = [None, "", " \n", "#"] + [" ".join(rnd.choice(("Ab", "c#d", "e\n", "f\nf\n", "ghijkl", "m|")) for _ in range(rnd.randrange(150))) for _ in range(60)]
+    statistics = quality_rules.text_statistics(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    names = list(quality_rules.SHARES)
+    for rules in ([], [[(n, above, t) for above, t in ((True, 0.1), (False, 3.0))] for n in names], [[("symbols_per_word", True, 0.2), ("symbols_per_word", False, 0.5)]]):
+        rows = quality_rules.judge(statistics, rules).collect()
+        assert [r.kept for r in rows] == [judged(r.asDict(), rules) for r in rows] and len(rows) == len(texts)
+
+
+def test_rules_learned_from_labels_drop_bad_documents(spark):
+    # Made-up documents: bad ones are full of symbols.
+    text = lambda i, bad: " ".join(f"w{i}x{j}{'#%' if bad and j % 2 else ''}" for j in range(80))
+    docs = spark.createDataFrame([(i, text(i, i % 3 == 0)) for i in range(300)] + [(900, None), (901, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 != 0)) for i in range(200)] + [(900, 0), (901, 0), (5000, 0)], "doc_id long, quality int")
+    statistics = quality_rules.text_statistics(docs)
+    kept = {r.doc_id for r in quality_rules.judge(statistics, quality_rules.fit_rules(statistics, labels)).where("kept").collect()}
+    assert kept == {i for i in range(300) if i % 3}
+
+
+def test_counts_and_page_texts_of_tables_with_odd_rows(spark):
+    path = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
+    texts = [None, "", " \n", "the the", "the the", "x" * 30000]
+    counts = token_counts.count_tokens(spark.createDataFrame([(i // 2, t) for i, t in enumerate(texts)], "doc_id long, text string"), path).collect()
+    numbers = [r.n_tokens for r in sorted(counts, key=lambda r: (r.doc_id, r.n_tokens))]
+    assert len(numbers) == len(texts) and numbers[:2] == [0, 0] and numbers[3] > 0
+    assert token_counts.count_tokens(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0
+    page = "<main><p>One, two.</p></main>"
+    pages = spark.createDataFrame([(1, "u", page), (1, "u", page), (None, None, None), (2, "v", "")], "page_id long, url string, html string")
+    got = main_text.extract_main_text(pages.withColumn("text", pages.url)).collect()
+    assert sorted((r.page_id or 0, r.text, r.n_chars) for r in got) == [(0, "", 0), (1, "One, two.", 9), (1, "One, two.", 9), (2, "", 0)]
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
