@@ -24,20 +24,39 @@ def text_digests(docs: DataFrame) -> DataFrame:
     )
 
 
-def create_index(spark: SparkSession, table: str, location: str, buckets: int = 32) -> None:
-    """Create an empty index table whose files lie in ``location``, a folder all executors reach."""
+def create_index(spark: SparkSession, table: str, location: str, buckets: int | None = None) -> None:
+    """Create an empty index table whose files lie in ``location``, an empty or new folder that all executors reach.
+
+    The files outlive the session; :func:`open_index` declares them again in a later one.  An index keeps its number of
+    buckets, by default the session's number of shuffle partitions: choose it for the size that the index will grow to.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark.createDataFrame([], DIGEST_SCHEMA).write.bucketBy(buckets, "digest").sortBy("digest").option(
         "path", location
     ).saveAsTable(table)
+    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.json(f"{location}/_layout")
+
+
+def open_index(spark: SparkSession, table: str, location: str) -> None:
+    """Declare the index that an earlier session created in ``location`` as ``table``."""
+    buckets = spark.read.schema("buckets int").json(f"{location}/_layout").first().buckets
+    spark.sql(
+        f"CREATE TABLE `{table}` (digest STRING, keep_id BIGINT) USING parquet "
+        f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{location}'"
+    )
+
+
+def _buckets(spark: SparkSession, table: str) -> int:
+    return int(spark.sql(f"DESCRIBE TABLE EXTENDED `{table}`").where("col_name = 'Num Buckets'").first().data_type)
 
 
-def deduplicate(docs: DataFrame, index_table: str, buckets: int = 32) -> DataFrame:
+def deduplicate(docs: DataFrame, index_table: str) -> DataFrame:
     """Mark the duplicates in ``docs``, among themselves and against all texts in the index.
 
     Of equal new texts the longest original stays, then the smallest ``doc_id``; a
     text that the index knows keeps the document recorded there.  The digests the index lacks
-    are found by a sort-merge anti-join, which reads the index in its stored order
-    without a shuffle, and are appended.  Repeating a batch changes nothing.
+    are found by a sort-merge anti-join, which does not shuffle the index, and are appended.
+    Repeating a batch changes nothing.
 
     Returns one row per row of ``docs``: ``doc_id``, ``text_hash``, ``keep_id``,
     ``group_size`` (equal texts in this batch), ``kept`` and ``text_sha256``.
@@ -54,6 +73,7 @@ def deduplicate(docs: DataFrame, index_table: str, buckets: int = 32) -> DataFra
     new = staged(
         groups.join(spark.table(index_table).hint("merge"), "digest", "left_anti").select("digest", "keep_id"), "new-digests"
     )
+    buckets = _buckets(spark, index_table)
     new.repartition(buckets, "digest").write.bucketBy(buckets, "digest").sortBy("digest").mode("append").saveAsTable(index_table)
     keepers = staged(
         groups.select("digest", "group_size").join(spark.table(index_table).hint("merge"), "digest"), "kept-texts"

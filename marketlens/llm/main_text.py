@@ -97,7 +97,7 @@ def _mark(tag: str, attributes: str, parent: Element) -> str:
         return "tag"
     if tag == "header":  # an article's own header holds its title
         return "" if any(e.tag in ("article", "main") for e in parent.ancestors()) else "tag"
-    if tag in ("article", "main", "body", "html"):
+    if tag in ("article", "main", "body", "html") or tag in INLINE:  # words of a sentence, such as code, are named for their looks
         return ""
     names = (name for value in _HINT.findall(attributes) for name in value.strip("\"'").split() if not _STATE.match(name))
     words = {word.lower() for name in names for word in _NAME_PART.findall(name)} & SURROUNDING

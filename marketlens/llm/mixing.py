@@ -101,8 +101,8 @@ def budget_thresholds(sizes: DataFrame, targets: DataFrame, bucket_bits: int = 1
 
 
 def copies_taken(hash_value: Column) -> Column:
-    """How often the mix takes a document, beside its source's ``passes`` and ``threshold``."""
-    return F.col("passes") + F.when(hash_value < F.col("threshold"), 1).otherwise(0)
+    """How often the mix takes a document that is joined with the row ``p`` of its source in the plan."""
+    return F.col("p.passes") + F.when(hash_value < F.col("p.threshold"), 1).otherwise(0)
 
 
 def repeating_weights(totals: DataFrame, cycle: int = 3) -> DataFrame:
@@ -144,4 +144,5 @@ def mix_documents(docs: DataFrame, seed: int = 0, **options) -> DataFrame:
     _, plan = plan_mix(docs, seed=seed, **options)
     marked = docs.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
     times = copies_taken(document_hash(F.col("d.doc_id"), seed)).cast("int")
-    return marked.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times))).select("d.*")
+    copy = "_copy" + "_" * max(map(len, docs.columns))  # longer than any column of the documents
+    return marked.select("d.*", F.explode(F.array_repeat(F.lit(0), times)).alias(copy)).drop(copy)

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from marketlens.llm.common import staged
 
-#: Suffixes of two labels under which names are registered; all others have one label.
-TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "gov.uk", "org.uk")
+#: Pattern of the suffixes of two labels under which names are registered: most countries that have them
+#: use these labels.  All other suffixes count as one label.
+TWO_LABEL_SUFFIXES = r"(ac|co|com|edu|go|gob|gouv|gov|gv|ltd|me|mil|ne|net|nom|or|org|plc|sch)\.[a-z]{2}"
+_ADDRESS = r"^(\[.*|[0-9.]+)$"
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -35,15 +37,19 @@ def longest_rule(host: Column, path: Column, rules: Iterable[str]) -> Column:
     return F.lit(None).cast("string") if fits is F else fits
 
 
-def domain_of(host: Column) -> Column:
-    """Registered domain of a host: the suffix and one label more."""
+def domain_of(host: Column, two_labels: str = TWO_LABEL_SUFFIXES) -> Column:
+    """Registered domain of a host: the suffix and one label more.  A numeric address is a domain of its own.
+
+    ``two_labels`` is a pattern of the suffixes that have two labels.
+    """
     name = F.regexp_replace(F.regexp_replace(host, r"^.*@", ""), r":\d*$", "")
     last_two = F.substring_index(name, ".", -2)
-    return F.when(last_two.isin(*TWO_LABEL_SUFFIXES), F.substring_index(name, ".", -3)).otherwise(last_two)
+    return F.when(name.rlike(_ADDRESS), name).when(last_two.rlike(f"^({two_labels})$"), F.substring_index(name, ".", -3)).otherwise(last_two)
 
 
 def suffix_of(domain: Column) -> Column:
-    return F.regexp_replace(domain, r"^[^.]*\.", "")
+    """What follows the first label of a domain; numeric addresses share an empty suffix."""
+    return F.when(domain.rlike(_ADDRESS), F.lit("")).otherwise(F.regexp_replace(domain, r"^[^.]*\.", ""))
 
 
 def _strength(level: DataFrame, least: float = 1.0, most: float = 1000.0) -> float:
@@ -61,7 +67,7 @@ def _strength(level: DataFrame, least: float = 1.0, most: float = 1000.0) -> flo
     return min(most, max(least, spread / between - 1)) if between > 0 else most
 
 
-def host_reputations(outcomes: DataFrame, z: float = 1.645) -> dict[str, DataFrame]:
+def host_reputations(outcomes: DataFrame, z: float = 1.645, two_labels: str = TWO_LABEL_SUFFIXES) -> dict[str, DataFrame]:
     """Posterior chance that a page is bad, for each suffix, domain and host in ``outcomes``.
 
     ``outcomes`` has ``host`` and ``bad`` (0 or 1) per labelled page.  The rate of
@@ -71,7 +77,7 @@ def host_reputations(outcomes: DataFrame, z: float = 1.645) -> dict[str, DataFra
     """
     hosts = staged(
         outcomes.groupBy("host").agg(F.count("*").alias("pages"), F.sum("bad").alias("bad"))
-        .withColumn("domain", domain_of(F.col("host"))).withColumn("suffix", suffix_of(F.col("domain"))),
+        .withColumn("domain", domain_of(F.col("host"), two_labels)).withColumn("suffix", suffix_of(F.col("domain"))),
         "host-outcomes",
     )
     total = hosts.agg(F.sum("bad"), F.sum("pages")).first()
@@ -93,13 +99,14 @@ def host_reputations(outcomes: DataFrame, z: float = 1.645) -> dict[str, DataFra
     return found
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], outcomes: DataFrame | None = None, most_bad: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], outcomes: DataFrame | None = None, most_bad: float = 0.5,
+               two_labels: str = TWO_LABEL_SUFFIXES) -> DataFrame:
     """Allow or block each page by its longest fitting rule, else by the reputation of its host.
 
     ``rules`` maps ``host/path`` texts to ``allow`` or ``block`` and is meant for a curated list.
     ``outcomes`` (``host``, ``bad``) are labelled pages; by default the pages that rules decide.
     A page without a rule is blocked if the chance that its host's pages are bad is above ``most_bad``
-    with confidence.  An unseen host is judged by its domain, then its suffix, and allowed if none is known.
+    with confidence.  ``two_labels`` is as for :func:`domain_of`.  An unseen host is judged by its domain, then its suffix, and allowed if none is known.
 
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``lower_bound`` per row.  A null
     or malformed url has an empty host and path.
@@ -112,8 +119,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], outcomes: DataFrame | No
     of_rule = F.lit(None).cast("string") if of_rule is F else of_rule
     if outcomes is None:
         outcomes = ruled.where("rule is not null").select("host", (of_rule == "block").cast("int").alias("bad"))
-    levels = host_reputations(outcomes)
-    hosts = ruled.groupBy("host").count().select("host", domain_of(F.col("host")).alias("domain"))
+    levels = host_reputations(outcomes, two_labels=two_labels)
+    hosts = ruled.groupBy("host").count().select("host", domain_of(F.col("host"), two_labels).alias("domain"))
     hosts = hosts.withColumn("suffix", suffix_of(F.col("domain")))
     for key, table in levels.items():
         hosts = hosts.join(table.select(F.col("name").alias(key), F.col("lower").alias(f"{key}_lower")), key, "left")

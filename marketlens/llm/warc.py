@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from marketlens.llm.common import staged
 
 _LINE, _BLANK, _VERSION = "\r\n", "\r\n\r\n", "WARC/1.1"
+#: Header that tells the segments of records apart whose pages have the same id, or none.
+_RECORD_NUMBER = "Record-Number"
 #: Where a payload would look like the start of a record: it is cut there, between two segments.
 _LOOKALIKE = r"(?<=(?:\A|\A\r\n|\r\n\r\n)WARC)(?=/1\.1(?:\r\n|\z))"
 
@@ -54,7 +56,8 @@ def write_archives(pages: DataFrame, path: str, chunk_chars: int = 1 << 20, leas
     """Write one record per page (``page_id``, ``url``, ``html``) to WARC files in the folder ``path``.
 
     A payload that another page holds is written as a revisit of that page, without its content.
-    Null html is an empty payload.  Oversized payloads become continuation segments.
+    Null html is an empty payload.  Oversized payloads become continuation segments.  Repeated rows and
+    pages without an id are records of their own.
     """
     revisits = staged(find_revisits(pages, least_bytes), "revisits").alias("r")
     payload = F.coalesce("p.html", F.lit(""))
@@ -63,7 +66,7 @@ def write_archives(pages: DataFrame, path: str, chunk_chars: int = 1 << 20, leas
     )
     revisit = F.col("refers_to").isNotNull()
     records = joined.select(
-        F.col("p.page_id"), "refers_to", revisit.alias("revisit"),
+        F.col("p.page_id"), "refers_to", revisit.alias("revisit"), F.monotonically_increasing_id().alias("record_no"),
         F.regexp_replace(F.coalesce("p.url", F.lit("")), r"[\x00-\x20]", "%20").alias("url"),
         F.octet_length(payload).alias("n_bytes"), F.sha1(payload).alias("digest"),
         F.when(revisit, F.array(F.lit(""))).otherwise(chunked(payload, chunk_chars)).alias("chunks"),
@@ -86,7 +89,9 @@ def write_archives(pages: DataFrame, path: str, chunk_chars: int = 1 << 20, leas
             _header("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
             _header("WARC-Refers-To", _record_uri(F.col("refers_to"))),
         )).otherwise(empty),
-        F.when(parted, _header("WARC-Segment-Number", number)).otherwise(empty),
+        F.when(parted, F.concat(
+            _header("WARC-Segment-Number", number), _header(_RECORD_NUMBER, F.col("record_no").cast("string")),
+        )).otherwise(empty),
         F.when(~first, _header("WARC-Segment-Origin-ID", _record_uri(F.col("page_id")))).otherwise(empty),
         _header("Content-Type", F.lit("application/http; msgtype=response")),
         _header("Content-Length", (F.octet_length(http) + F.octet_length("data")).cast("string")),
@@ -98,7 +103,7 @@ def write_archives(pages: DataFrame, path: str, chunk_chars: int = 1 << 20, leas
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The chunked record table of WARC files.
 
-    One row per segment: ``record_id`` (of the record it belongs to), ``chunk_no``, ``parted``, ``record_type``,
+    One row per segment: ``record_id`` (of the record it belongs to), ``record_no`` (set if it has several), ``chunk_no``, ``parted``, ``record_type``,
     ``refers_to``, ``declared_digest``, ``declared_bytes`` (of the whole payload) and ``data``.
     """
     rows = spark.read.option("lineSep", f"{_BLANK}{_VERSION}{_LINE}").text(path)
@@ -114,6 +119,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     block = F.when(F.octet_length("block") > length, F.substring(F.col("block").cast("binary"), F.lit(1), length).cast("string")).otherwise(F.col("block"))
     typed = split.select(
         of("WARC-Type").alias("type"), page(F.coalesce(of("WARC-Segment-Origin-ID"), of("WARC-Record-ID"))).alias("record_id"),
+        of(_RECORD_NUMBER).cast("long").alias("record_no"),
         F.coalesce(of("WARC-Segment-Number").cast("int") - 1, F.lit(0)).alias("chunk_no"),
         of("WARC-Segment-Number").isNotNull().alias("parted"), page(of("WARC-Refers-To")).alias("refers_to"),
         F.regexp_replace(of("WARC-Payload-Digest"), "^sha1:", "").alias("declared_digest"), block.alias("block"),
@@ -121,7 +127,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     http_end = F.when(F.col("type") == "continuation", F.lit(-3)).otherwise(F.locate(_BLANK, F.col("block")))
     http = F.concat(F.lit("\n"), F.substring("block", F.lit(1), http_end))
     return typed.select(
-        "record_id", "chunk_no", "parted", F.col("type").alias("record_type"), "refers_to", "declared_digest",
+        "record_id", "record_no", "chunk_no", "parted", F.col("type").alias("record_type"), "refers_to", "declared_digest",
         F.when(F.col("type") != "continuation", F.regexp_extract(http, r"(?i)\nContent-Length: *(\d+)", 1).try_cast("long")).alias("declared_bytes"),
         F.substring("block", http_end + 4, F.length("block")).alias("data"),
     )
@@ -164,7 +170,7 @@ def archived_payloads(chunks: DataFrame) -> DataFrame:
         F.when(F.col("record_type") == "revisit", F.col("declared_digest")).otherwise(F.sha1("data")).alias("payload_digest"),
         "record_type", "refers_to",
     )
-    parted = chunks.where("parted").select("record_id", "chunk_no", F.col("data").cast("binary"))
-    ordered = parted.repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
-    joined = ordered.mapInArrow(_running_digests, "record_id long, payload_bytes long, payload_digest string")
+    parted = chunks.where("parted").select("record_id", "record_no", "chunk_no", F.col("data").cast("binary"))
+    ordered = parted.repartition("record_no", "record_id").sortWithinPartitions("record_no", "record_id", "chunk_no")
+    joined = ordered.drop("record_no").mapInArrow(_running_digests, "record_id long, payload_bytes long, payload_digest string")
     return whole.unionByName(joined.withColumns({"record_type": F.lit("response"), "refers_to": F.lit(None).cast("long")}))

@@ -96,10 +96,23 @@ def test_index_remembers_earlier_batches(spark):
     digest_index.deduplicate(first, index).collect()
     for _ in range(2):  # the second time repeats the batch
         got = {r.doc_id: (r.keep_id, r.kept) for r in digest_index.deduplicate(second, index).collect()}
-        assert got == {1: (5, False), 2: (2, True), 3: (4, False), 4: (4, True)} or got == {1: (5, False), 2: (2, True), 3: (3, True), 4: (3, False)}
+        assert got == {1: (5, False), 2: (2, True), 3: (3, True), 4: (3, False)}
     assert spark.table(index).count() == 4
 
 
+def test_index_is_opened_again_after_its_session(spark):
+    folder, name = run_dir(spark, "kept-index"), "kept_index"
+    digest_index.create_index(spark, name, folder, buckets=3)
+    first = spark.createDataFrame([(5, "a b"), (6, "c")], "doc_id long, text string")
+    digest_index.deduplicate(first, name).collect()
+    spark.sql(f"DROP TABLE {name}")  # what the end of a session does to the names of its tables; the files stay
+    digest_index.open_index(spark, name, folder)
+    second = spark.createDataFrame([(1, "ab"), (2, "d")], "doc_id long, text string")
+    assert {r.doc_id: r.keep_id for r in digest_index.deduplicate(second, name).collect()} == {1: 5, 2: 2}
+    plan = spark.table(name).groupBy("digest").count()._jdf.queryExecution().executedPlan().toString()
+    assert spark.table(name).count() == 3 and "SelectedBucketsCount: 3 out of 3" in plan
+
+
 def test_repeated_rows_leave_one(spark):
     docs = spark.createDataFrame([(1, "a", 1), (1, "a", 1), (1, "b", 2), (None, "c", 3), (None, "c", 3)], "doc_id long, text string, n_chars int")
     verdicts = digest_index.deduplicate(docs, digest_index.new_index(spark)).select("doc_id", "text_hash", "kept")
@@ -133,6 +146,13 @@ def test_mix_meets_its_targets(spark, odd):
     assert mixed.select(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(r.taken for r in rows)
 
 
+def test_mix_keeps_columns_named_like_its_own(spark):
+    rows = [(i, "a b c", "xy"[i % 2], i, 1, 2, "p") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, passes long, threshold int, _copy int, target string")
+    mixed = mixing.mix_documents(docs)
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} <= set(rows) and 30 < mixed.count() < 50
+
+
 def test_mix_of_nothing_is_empty(spark, odd):
     assert mixing.mixed_sizes(odd.limit(0)).count() == 0
     assert mixing.mixed_sizes(odd.where("text is null")).agg(F.sum("taken")).first()[0] in (0, None)
@@ -156,6 +176,15 @@ def test_archives_give_back_every_payload(spark, chunk):
     assert len(got) == len(rows)
 
 
+def test_records_with_equal_or_no_ids_stay_apart(spark):
+    texts = [(1, "a" * 3000), (1, "b" * 3500), (None, "c" * 2500), (None, "d" * 20), (2, "e" * 1700), (2, "e" * 1700)]
+    path = run_dir(spark, "archive-test")
+    pages = spark.createDataFrame([(i, "u", t) for i, t in texts], "page_id long, url string, html string").repartition(2)
+    warc.write_archives(pages, path, 1000)
+    got = [(r.record_id, r.payload_bytes, r.payload_digest) for r in warc.archived_payloads(warc.read_archives(spark, path)).collect()]
+    assert sorted(got, key=str) == sorted(((i, len(t), hashlib.sha1(t.encode()).hexdigest()) for i, t in texts), key=str)
+
+
 def test_pipeline_stages_keep_columns_and_shrink_to_tokens(spark):
     folder = tables_dir("odd")
     docs = read_table(spark, folder, "documents")
@@ -166,3 +195,8 @@ def test_pipeline_stages_keep_columns_and_shrink_to_tokens(spark):
         docs = spark.read.parquet(path)
         assert docs.columns == columns and 0 < docs.count() <= 3000
     assert corpus_pipeline.tokenize(spark, docs, folder).where(F.size("ids") > 0).count() > 0
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_pipeline_stages_take_an_empty_table(spark, odd, name, stage):
+    assert stage(spark, odd.limit(0), tables_dir("odd")).count() == 0

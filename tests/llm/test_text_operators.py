@@ -157,6 +157,11 @@ def test_article_is_kept_in_elements_named_after_its_surroundings(layout):
     assert main_text.main_text(f"<head><title>x</title><body>{page}") == "\n".join(STORY)
 
 
+def test_words_of_a_sentence_stay_whatever_they_are_named():
+    page = '<main><p>Call <code>run()</code> <span class="hljs-comment"># starts it</span> and wait.<span class="notice"> It takes long.</span></p></main>'
+    assert main_text.main_text(page) == "Call run() # starts it and wait. It takes long."
+
+
 @pytest.mark.parametrize("page", ["", "<", "<p", "<a href='x>y", "<script>x", "</p></div><!-- y", "<div>" * 5000, "<nav>menu</nav>"])
 def test_broken_pages_have_little_text(page):
     assert len(main_text.main_text(page)) <= 1
@@ -261,3 +266,32 @@ def test_counts_and_page_texts_of_tables_with_odd_rows(spark):
     got = main_text.extract_main_text(pages.withColumn("text", pages.url)).collect()
     assert sorted((r.page_id or 0, r.text, r.n_chars) for r in got) == [(0, "", 0), (1, "One, two.", 9), (1, "One, two.", 9), (2, "", 0)]
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_domains_of_hosts(spark):
+    hosts = {"a.b.co.in": ("b.co.in", "co.in"), "x.y.com": ("y.com", "com"), "192.168.1.20": ("192.168.1.20", ""), "u@n.com.mx:80": ("n.com.mx", "com.mx"),
+             "[::1]:80": ("[::1]", ""), "localhost": ("localhost", "localhost"), "": ("", "")}
+    df = spark.createDataFrame([(h,) for h in hosts], "host string")
+    domain = url_reputation.domain_of(df.host)
+    assert {r.host: (r.d, r.s) for r in df.select("host", domain.alias("d"), url_reputation.suffix_of(domain).alias("s")).collect()} == hosts
+    assert df.select(url_reputation.domain_of(df.host, "y[.]com").alias("d")).where("d = 'x.y.com'").count() == 1
+
+
+def test_reputations_equal_the_posterior_by_hand(spark):
+    outcomes = [("a.x.com", 1)] * 30 + [("a.x.com", 0)] * 2 + [("b.x.com", 1)] + [("c.y.com", 0)] * 40 + [("d.z.org", 0)] * 5
+    found = url_reputation.host_reputations(spark.createDataFrame(outcomes, "host string, bad int"))
+    means, prior = {"": (31 + 1) / (len(outcomes) + 2)}, lambda name: name.partition(".")[2]
+    for level in ("suffix", "domain", "host"):
+        cut = {"suffix": -1, "domain": -2, "host": -3}[level]
+        units = {}
+        for host, bad in outcomes:
+            units.setdefault(".".join(host.split(".")[cut:]), []).append(bad)
+        rates = [sum(u) / len(u) for u in units.values()]
+        mean, middle = 31 / len(outcomes), sum(rates) / len(rates)
+        between = sum((r - middle) ** 2 for r in rates) / len(rates) - mean * (1 - mean) * sum(1 / len(u) for u in units.values()) / len(units)
+        weight = min(1000, max(1, mean * (1 - mean) / between - 1)) if between > 0 else 1000
+        means |= {name: (sum(u) + weight * means[prior(name)]) / (len(u) + weight) for name, u in units.items()}
+        for row in found[level].collect():
+            size = len(units[row.name]) + weight
+            assert abs(row.mean - means[row.name]) < 1e-9
+            assert abs(row.lower - (row.mean - 1.645 * (row.mean * (1 - row.mean) / (size + 1)) ** 0.5)) < 1e-9
