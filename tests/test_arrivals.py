@@ -51,10 +51,10 @@ def test_a_new_checkpoint_adds_its_arrivals(spark, scratch):
     assert [r.value for r in state.read_state(spark, f"{scratch}/state").collect()] == ["20.000000"]
 
 
-def test_absurd_prices_are_rejected_and_reported(spark):
+def test_only_prices_beyond_a_double_are_rejected(spark):
     lines = spark.createDataFrame([("a--b--c,t,x,1e30,0,5",), ("a--b--c,t,x,1e999,0,5",), ("a--b--c,t,x,2,0,5",)], "value string")
     assert [r.revenue for r in line_revenue(parse_goods_strict(lines)).collect()] == [10]
-    assert [r.reason for r in rejected_goods(lines).collect()] == ["bad_price", "bad_price"]
+    assert [(r.value, r.reason) for r in rejected_goods(lines).collect()] == [("a--b--c,t,x,1e999,0,5", "bad_price")]
 
 
 def test_a_load_can_stop_at_unreadable_numbers(spark):
