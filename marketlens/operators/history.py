@@ -45,10 +45,10 @@ def dated_band_sales(goods: DataFrame, history: Mapping[date, Sequence] = EDGE_H
     table = goods.sparkSession.createDataFrame(rows, "valid_from date, edges array<double>, bands array<string>")
     # Few rows per day are left after counting, so the edges are looked up for these only.
     sold = goods.where("price is not null and sales is not null").groupBy("day", "price").agg(F.sum("sales").alias("sales"))
-    priced = sold.join(as_of(goods, table), "day")
-    index = F.size(F.filter("edges", lambda edge: edge <= F.col("price"))) - 1
-    banded = priced.withColumn("band_index", index).where((F.col("band_index") >= 0) & (F.col("band_index") < F.size("bands")))
-    return banded.groupBy("valid_from", "band_index", F.get("bands", "band_index").alias("band")).agg(F.sum("sales").alias("sales"))
+    bands = as_of(goods, table).select("day", "valid_from", "edges", F.posexplode("bands").alias("band_index", "band"))
+    bands = bands.select("day", "valid_from", "band_index", "band", F.expr("edges[band_index]").alias("low"), F.expr("edges[band_index + 1]").alias("high"))
+    banded = sold.join(bands, "day").where("low <= price and price < high")
+    return banded.groupBy("valid_from", "band_index", "band").agg(F.sum("sales").alias("sales"))
 
 
 def unbroken_periods(seen: DataFrame, *key: str, day: str = "day", most_days_apart: int = 7) -> DataFrame:
