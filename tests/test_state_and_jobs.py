@@ -29,6 +29,23 @@ def test_batch_is_applied_once(spark, scratch):
     assert sorted(tuple(r) for r in state.read_state(spark, root).collect()) == [(1, "a", 8), (2, "b", 2)]
 
 
+def test_counts_are_merged_with_one_pass_over_the_batch(spark):
+    stored = [(3, "a", 7), (1, "a", None), (2, "b", 5), (4, None, 1), (5, "", 2)]
+    state_rows = spark.createDataFrame(stored, "id bigint, word string, number bigint")
+    counts = [("a", 2), ("a", 1), ("", 3), ("c", 4), ("B", 1), (None, 6)]
+    passed = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            passed.add(len(part))
+            yield part
+
+    batch = spark.createDataFrame(counts, "word string, number bigint").mapInPandas(counted, "word string, number bigint")
+    merged = {tuple(r) for r in merge.upsert_add_counts(state_rows, batch).collect()}
+    assert merged == {(3, "a", 3), (1, "a", 3), (2, "b", 5), (4, None, 1), (5, "", 5), (6, None, 6), (7, "B", 1), (8, "c", 4)}
+    assert passed.value == len(counts)
+
+
 def test_hot_word_job_rerun_does_not_double(spark, scratch):
     d = tables_dir("sf0.001")
     lines, lexicon = read_table(spark, d, "listing_lines"), read_table(spark, d, "lexicon")
